@@ -39,3 +39,16 @@ def months_between_labels(later: "Column | str", earlier: "Column | str") -> Col
     """Whole calendar months from one timestamp's month to another's."""
     a, b = _as_column(later), _as_column(earlier)
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
+
+
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def micros_between(start: "Column | str", end: "Column | str") -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock.
+
+    Computed on the stored values, so a daylight-saving change in the
+    session time zone never adds or removes an hour.
+    """
+    return F.timestamp_diff("MICROSECOND", _as_column(start), _as_column(end))

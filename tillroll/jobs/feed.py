@@ -26,6 +26,7 @@ from tillroll.functions.exact import rounded_ratio
 from tillroll.functions.text import canonical_status
 from tillroll.jobs.storage import append_progress, frozen, progress_mark, read_if_exists, upsert_partitions, write_parquet
 from tillroll.operators.orders import ORDER_COLUMNS, completed_orders
+from tillroll.plans.common_sql import CURRENT_ORDERS_CTE
 from tillroll.session import default_target
 from tillroll.sources.tables import Tables, as_tables
 
@@ -85,6 +86,11 @@ def order_feed_merge(
     return read_current_orders(spark, target)
 
 
+ORDER_FEED_MERGE_SQL = "WITH " + CURRENT_ORDERS_CTE.strip() + """
+SELECT order_id, customer_id, store_id, order_date, payment_method, order_status, loaded_at FROM cur_orders
+"""
+
+
 def _month_ranges(months: list[str]) -> list[tuple[dt.datetime, dt.datetime]]:
     """Contiguous [start, end) instants covering the given yyyy-MM months."""
     ranges: list[tuple[dt.datetime, dt.datetime]] = []

@@ -34,12 +34,15 @@ ORDER_COLUMNS = [
 ]
 
 
-def current_orders(shop_orders: DataFrame, *, keep_payment: bool = True) -> DataFrame:
+def current_orders(
+    shop_orders: DataFrame, *, keep_payment: bool = True, keep_unknown_status: bool = False
+) -> DataFrame:
     """One row per ``order_id``: the version with the latest ``loaded_at``.
 
     Rows tied on ``(order_id, loaded_at)`` are exact copies, so any of them
     may be kept. ``order_status`` comes back in canonical spelling
-    (Completed, Cancelled, Returned; null for an unknown spelling).
+    (Completed, Cancelled, Returned); a spelling matching none of them
+    becomes null, or stays as stored with ``keep_unknown_status``.
     """
     carried = [c for c in ORDER_COLUMNS if c != "order_id" and (keep_payment or c != "payment_method")]
     latest = shop_orders.groupBy("order_id").agg(
@@ -47,7 +50,10 @@ def current_orders(shop_orders: DataFrame, *, keep_payment: bool = True) -> Data
     )
     cols = [F.col("order_id")] + [F.col(f"_v.{c}").alias(c) for c in carried]
     out = latest.select(*cols)
-    return out.withColumn("order_status", canonical_status("order_status"))
+    status = canonical_status("order_status")
+    if keep_unknown_status:
+        status = F.coalesce(status, F.col("order_status"))
+    return out.withColumn("order_status", status)
 
 
 def is_status(status: str) -> Column:

@@ -60,3 +60,13 @@ def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     if isinstance(source, Tables):
         return source
     return load_tables(spark, source)
+
+
+def table_scan(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Read chosen columns of the stored order feed as they are: every row
+    and version, raw status spelling kept. Only these columns are read."""
+    t = as_tables(spark, source)
+    return t.shop_orders.select("order_id", "order_date", "order_status")
+
+
+TABLE_SCAN_SQL = "SELECT order_id, order_date, order_status FROM shop_orders"

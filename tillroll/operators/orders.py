@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import round_money
 from tillroll.functions.text import canonical_status
-from tillroll.schema import COMPLETED, RETURNED
+from tillroll.schema import COMPLETED, RETURNED, STATUSES
 
 ORDER_COLUMNS = [
     "order_id",
@@ -39,21 +39,35 @@ def current_orders(
 ) -> DataFrame:
     """One row per ``order_id``: the version with the latest ``loaded_at``.
 
-    Rows tied on ``(order_id, loaded_at)`` are exact copies, so any of them
-    may be kept. ``order_status`` comes back in canonical spelling
-    (Completed, Cancelled, Returned); a spelling matching none of them
-    becomes null, or stays as stored with ``keep_unknown_status``.
+    Rows tied on ``(order_id, loaded_at)`` are exact copies, so each column
+    can be taken from any latest row independently. ``order_status`` comes
+    back in canonical spelling (Completed, Cancelled, Returned); a spelling
+    matching none of them becomes null, or stays as stored with
+    ``keep_unknown_status``.
+
+    The status is carried through the aggregate as a small integer code and
+    every other carried column is fixed-width, so Spark runs a hash
+    aggregate with map-side combining; text columns (payment method, raw
+    status) are carried only when asked for.
     """
-    carried = [c for c in ORDER_COLUMNS if c != "order_id" and (keep_payment or c != "payment_method")]
-    latest = shop_orders.groupBy("order_id").agg(
-        F.max_by(F.struct(*carried), "loaded_at").alias("_v")
-    )
-    cols = [F.col("order_id")] + [F.col(f"_v.{c}").alias(c) for c in carried]
-    out = latest.select(*cols)
-    status = canonical_status("order_status")
+    code = F.lit(0)
+    for i, status in reversed(list(enumerate(STATUSES, start=1))):
+        code = F.when(canonical_status("order_status") == F.lit(status), F.lit(i)).otherwise(code)
+    aggs = [F.max_by(c, "loaded_at").alias(c) for c in ("customer_id", "store_id", "order_date")]
+    if keep_payment:
+        aggs.append(F.max_by("payment_method", "loaded_at").alias("payment_method"))
+    aggs.append(F.max_by(code, "loaded_at").alias("_status_code"))
+    if keep_unknown_status:
+        aggs.append(F.max_by("order_status", "loaded_at").alias("_raw_status"))
+    aggs.append(F.max("loaded_at").alias("loaded_at"))
+    latest = shop_orders.groupBy("order_id").agg(*aggs)
+    status = F.lit(None).cast("string")
+    for i, name in reversed(list(enumerate(STATUSES, start=1))):
+        status = F.when(F.col("_status_code") == F.lit(i), F.lit(name)).otherwise(status)
     if keep_unknown_status:
-        status = F.coalesce(status, F.col("order_status"))
-    return out.withColumn("order_status", status)
+        status = F.coalesce(status, F.col("_raw_status"))
+    carried = [c for c in ORDER_COLUMNS if keep_payment or c != "payment_method"]
+    return latest.withColumn("order_status", status).select(*carried)
 
 
 def is_status(status: str) -> Column:

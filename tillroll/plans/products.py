@@ -88,17 +88,28 @@ def category_performance(spark: SparkSession, source: "str | Tables") -> DataFra
     containing it and share of all category revenue."""
     t = as_tables(spark, source)
     lines = completed_lines(t.shop_orders, t.order_items, order_columns=())
-    per_order = lines.groupBy("product_id", "order_id").agg(
+    # Lines arrive partitioned by order_id, so both per-order groupings below
+    # run inside those partitions; after them an order counts once per
+    # category and the distinct-order count is a plain count.
+    per_order = lines.groupBy("order_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue")
     )
-    joined = per_order.join(_product_categories(t), "product_id", "inner")
-    per_category = joined.groupBy("category_id").agg(
-        F.first("category_name").alias("category_name"),
-        F.sum("units").alias("units_sold"),
+    costs = t.products.select("product_id", "category_id", "unit_cost")
+    joined = per_order.join(costs, "product_id", "inner")
+    per_order_category = joined.groupBy("order_id", "category_id").agg(
+        F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
-        F.sum(F.col("revenue") - F.col("unit_cost") * F.col("units")).cast("decimal(32,2)").alias("profit"),
-        F.count_distinct("order_id").alias("orders_containing_category"),
+        F.sum(F.col("revenue") - F.col("unit_cost") * F.col("units")).alias("profit"),
+    )
+    totals = per_order_category.groupBy("category_id").agg(
+        F.sum("units").alias("units_sold"),
+        F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
+        F.sum("profit").cast("decimal(32,2)").alias("profit"),
+        F.count(F.lit(1)).alias("orders_containing_category"),
     )
+    # Names are attached last, so every aggregate above is a hash aggregate
+    # over numbers only.
+    per_category = totals.join(t.categories.select("category_id", "category_name"), "category_id", "inner")
     # One row per category: a bounded table.
     everything = F.sum("revenue").over(Window.partitionBy())
     return per_category.select(

@@ -233,16 +233,16 @@ def category_monthly_revenue(spark: SparkSession, source: "str | Tables") -> Dat
     per_product = lines.groupBy("product_id", "order_id", month_label("order_date").alias("month")).agg(
         F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue")
     )
-    cats = t.products.select("product_id", "category_id").join(
-        t.categories.select("category_id", "category_name"), "category_id", "inner"
-    )
+    cats = t.products.select("product_id", "category_id")
     joined = per_product.join(cats, "product_id", "inner")
-    return joined.groupBy("category_id", "month").agg(
-        F.first("category_name").alias("category_name"),
+    totals = joined.groupBy("category_id", "month").agg(
         F.sum("units").alias("units_sold"),
         F.sum("revenue").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
-    ).select("category_id", "month", "category_name", "units_sold", "revenue", "orders")
+    )
+    # Names are attached after the aggregate (one row per category and month).
+    named = totals.join(t.categories.select("category_id", "category_name"), "category_id", "inner")
+    return named.select("category_id", "month", "category_name", "units_sold", "revenue", "orders")
 
 
 CATEGORY_MONTHLY_REVENUE_SQL = f"""{WITH_LINES}

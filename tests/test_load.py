@@ -61,3 +61,17 @@ def test_refresh_keeps_published_folders_when_a_report_fails(spark, odd_dir, scr
     with pytest.raises(RuntimeError):
         load.analytics_refresh(spark, odd_dir, target)
     assert sorted(rows_of_spark(spark.read.parquet(f"{target}/monthly_revenue"))) == before
+
+
+def test_skew_aware_join_equals_plain_join(spark, odd_dir):
+    from tillroll.operators.joins import hot_keys, skew_aware_join
+    from tillroll.sources.tables import load_tables
+
+    t = load_tables(spark, odd_dir)
+    orders = t.shop_orders.select("order_id", "customer_id", "loaded_at")
+    customers = t.customers.select("customer_id", "region")
+    assert 2200000000 in hot_keys(orders, "customer_id", 0.01)
+    for how in ("left", "inner"):
+        ours = sorted(rows_of_spark(skew_aware_join(orders, customers, "customer_id", how)))
+        plain = sorted(rows_of_spark(orders.join(customers, "customer_id", how)))
+        assert ours == plain

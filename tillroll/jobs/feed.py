@@ -53,7 +53,7 @@ def read_current_orders(spark: SparkSession, target: str) -> DataFrame:
 
 
 def order_feed_merge(
-    spark: SparkSession, source: "str | Tables", target: "str | None" = None, period: str = "quarter"
+    spark: SparkSession, source: "str | Tables", target: "str | None" = None, period: str = "year"
 ) -> DataFrame:
     """Merge the feed into a current-orders table in ``loaded_at`` batches.
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
 from tillroll.jobs.storage import frozen, union_all, write_parquet
+from tillroll.operators.joins import skew_aware_join
 from tillroll.operators.orders import current_orders, order_lines
 from tillroll.plans.common_sql import WITH_LINES
 from tillroll.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TEXT_LIMITS, required_columns
@@ -133,8 +134,9 @@ def enriched_lines(t: Tables) -> DataFrame:
     """All lines of current orders with outer lookups of every dimension.
 
     Products, categories and stores are small and are broadcast by Spark's
-    size check. Customers grow with the data; the busiest account is split
-    over several tasks by adaptive skew-join handling.
+    size check. Customers grow with the data, and the guest account carries
+    a few percent of all lines, so that lookup broadcasts the rows of the
+    hot customer keys and sort-merges the rest.
     """
     lines = order_lines(
         t.shop_orders,
@@ -152,7 +154,11 @@ def enriched_lines(t: Tables) -> DataFrame:
         lines.join(products, "product_id", "left")
         .join(categories, "category_id", "left")
         .join(stores, "store_id", "left")
-        .join(customers, "customer_id", "left")
+    )
+    # Hot customers are found on a sample of the raw feed (orders per
+    # customer), not on the joined lines, so detection is one cheap scan.
+    wide = skew_aware_join(
+        wide, customers, "customer_id", "left", detect_from=t.shop_orders, fraction=0.05
     )
     return wide.select(*ENRICHED_COLUMNS)
 

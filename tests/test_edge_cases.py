@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import D, build, day, line, order
 from tillroll.functions.exact import percent, rounded_ratio
-from tillroll.plans import lookups, products, quality, rfm, trends
+from tillroll.plans import customers, lookups, products, quality, rfm, trends
 
 
 def test_recency_uses_anchor_of_any_status_and_ignores_time_of_day(spark):
@@ -194,3 +194,63 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert a == b
+
+
+def test_churn_flag_needs_gap_strictly_above_three_mean_intervals(spark):
+    # Customer 100: orders 10 days apart, last one 30 days before the anchor
+    # (exactly three intervals, not flagged). Customer 101: 10 days apart,
+    # last one 31 days before the anchor (flagged). The anchor order is
+    # cancelled, so it sets the anchor but is no completed order.
+    t = build(
+        spark,
+        shop_orders=[
+            order(1, 100, 1, "2024-01-01 09:00:00"),
+            order(2, 100, 1, "2024-01-11 18:00:00"),
+            order(3, 101, 1, "2023-12-31 09:00:00"),
+            order(4, 101, 1, "2024-01-10 09:00:00"),
+            order(5, 102, 1, "2024-02-10 08:00:00", "Cancelled"),
+        ],
+        order_items=[line(i, 1, 10, 1, "5.00") for i in range(1, 6)],
+    )
+    rows = customers.customer_churn_flags(spark, t).collect()
+    assert [(r.customer_id, r.days_since_last, r.mean_gap_days) for r in rows] == [(101, 31, Decimal("10.00"))]
+
+
+def test_heatmap_splits_by_weekday_and_hour_and_keeps_unknown_store(spark):
+    t = build(
+        spark,
+        shop_orders=[
+            order(1, 100, 1, "2024-01-01 09:15:00"),
+            order(2, 100, 1, "2024-01-08 09:45:00"),
+            order(3, 100, 1, "2024-01-08 10:00:00"),
+            order(4, 101, 9, "2024-01-02 09:00:00"),
+        ],
+        order_items=[line(i, 1, 10, 1, "5.00") for i in range(1, 5)],
+    )
+    rows = {(r.store_id, r.store_name, r.day_of_week, r.hour): (r.orders, r.revenue)
+            for r in trends.store_weekday_heatmap(spark, t).collect()}
+    assert rows == {
+        (1, "West Store", "Monday", 9): (2, Decimal("10.00")),
+        (1, "West Store", "Monday", 10): (1, Decimal("5.00")),
+        (9, None, "Tuesday", 9): (1, Decimal("5.00")),
+    }
+
+
+def test_discount_groups_keep_unrecorded_discount_apart(spark):
+    t = build(
+        spark,
+        shop_orders=[order(1, 100, 1, "2024-01-05 10:00:00"), order(2, 100, 1, "2024-01-06 10:00:00", "Returned")],
+        order_items=[
+            line(1, 1, 10, 2, "10.00", 10),
+            line(1, 2, 10, 1, "12.00", 0),
+            line(1, 3, 10, 3, "12.00", None),
+            line(1, 4, 10, 1, "9.00", 25),
+            line(2, 1, 10, 5, "12.00", 0),
+        ],
+    )
+    rows = {r.discounted: (r.lines, r.units, r.revenue) for r in products.discount_effect_audit(spark, t).collect()}
+    assert rows == {
+        True: (2, 3, Decimal("29.00")),
+        False: (1, 1, Decimal("12.00")),
+        None: (1, 3, Decimal("36.00")),
+    }

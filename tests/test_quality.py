@@ -17,6 +17,7 @@ CASES = [
     (quality.status_change_audit, quality.STATUS_CHANGE_AUDIT_SQL),
     (customers.customer_lifetime_summary, customers.CUSTOMER_LIFETIME_SUMMARY_SQL),
     (customers.customer_repeat_interval, customers.CUSTOMER_REPEAT_INTERVAL_SQL),
+    (customers.customer_churn_flags, customers.CUSTOMER_CHURN_FLAGS_SQL),
 ]
 
 

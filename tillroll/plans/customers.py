@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import rounded_ratio
-from tillroll.operators.orders import completed_orders, current_orders, is_status, line_revenue
+from tillroll.operators.orders import anchor_time, completed_orders, current_orders, is_status, line_revenue
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
 from tillroll.schema import CANCELLED, COMPLETED, RETURNED
 from tillroll.sources.tables import Tables, as_tables
@@ -89,3 +89,60 @@ c AS (
 SELECT customer_id, completed_orders, {ratio_sql('span', 'completed_orders - 1')} AS mean_gap_days
 FROM c WHERE completed_orders >= 2
 """
+
+
+def customer_churn_flags(spark: SparkSession, source: "str | Tables", factor: int = 3) -> DataFrame:
+    """Repeat customers (two or more completed orders with lines) whose days
+    from their last completed order to the anchor exceed ``factor`` times
+    their own mean days between consecutive completed orders.
+
+    The test is done on whole numbers, ``days_since_last * (orders - 1) >
+    factor * span``, so the rounding of the reported mean never decides a
+    flag. One aggregate per customer after the per-order collapse; the hot
+    customer is one group of partially aggregated rows.
+    """
+    t = as_tables(spark, source)
+    orders = completed_orders(t.shop_orders, t.order_items, keys=("customer_id", "order_date"))
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    repeat = per_customer.where(F.col("completed_orders") >= 2)
+    span = F.datediff(F.to_date("last_order_date"), F.to_date("_first"))
+    since = F.datediff(F.to_date(anchor_time(t.shop_orders)), F.to_date("last_order_date"))
+    measured = repeat.select(
+        "customer_id",
+        "completed_orders",
+        "last_order_date",
+        span.alias("_span"),
+        since.alias("days_since_last"),
+    )
+    flagged = measured.where(
+        F.col("days_since_last").cast("long") * (F.col("completed_orders") - F.lit(1))
+        > F.lit(factor) * F.col("_span").cast("long")
+    )
+    return flagged.select(
+        "customer_id",
+        "completed_orders",
+        "last_order_date",
+        rounded_ratio("_span", F.col("completed_orders") - F.lit(1), scale=0).alias("mean_gap_days"),
+        "days_since_last",
+    )
+
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""{WITH_LINES},
+c AS (
+    SELECT customer_id, count(DISTINCT order_id) AS completed_orders, max(order_date) AS last_order_date,
+           date_diff('day', CAST(min(order_date) AS DATE), CAST(max(order_date) AS DATE)) AS span
+    FROM done_lines GROUP BY 1
+),
+m AS (
+    SELECT c.*, date_diff('day', CAST(last_order_date AS DATE),
+                          CAST((SELECT max(order_date) FROM shop_orders) AS DATE)) AS days_since_last
+    FROM c WHERE completed_orders >= 2
+)
+SELECT customer_id, completed_orders, last_order_date, {ratio_sql('span', 'completed_orders - 1')} AS mean_gap_days,
+       days_since_last
+FROM m WHERE days_since_last * (completed_orders - 1) > 3 * span
+"""

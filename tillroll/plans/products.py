@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_label
 from tillroll.functions.exact import growth_percent, percent
 from tillroll.operators.orders import anchor_time, completed_lines, completed_orders, is_status, order_lines
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
@@ -405,3 +406,38 @@ SELECT (SELECT count(*) FROM customers) AS customers, (SELECT count(*) FROM prod
        (SELECT count(DISTINCT order_item_id) FROM order_items) AS order_items,
        (SELECT sum(quantity * unit_price) FROM (SELECT DISTINCT * FROM order_items)) AS gross_revenue
 """
+
+
+def discount_effect_audit(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per product and month of completed sales: lines, units and revenue of
+    discounted lines (``discount_pct`` above 0) against undiscounted ones.
+
+    ``discounted`` is null for lines whose discount is not recorded, so
+    those lines form their own group rather than being guessed. Revenue is
+    the charged ``quantity * unit_price``. Orphan product ids are kept. One
+    grouped aggregate with map-side partial sums; the hot product collapses
+    to a few rows per task before the shuffle.
+    """
+    t = as_tables(spark, source)
+    lines = completed_lines(
+        t.shop_orders,
+        t.order_items,
+        order_columns=("order_date",),
+        line_columns=("order_item_id", "product_id", "quantity", "unit_price", "discount_pct"),
+    )
+    return lines.groupBy(
+        "product_id",
+        month_label("order_date").alias("month"),
+        (F.col("discount_pct") > F.lit(0)).alias("discounted"),
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_revenue").alias("revenue"),
+    )
+
+
+DISCOUNT_EFFECT_AUDIT_SQL = f"""{WITH_LINES}
+SELECT product_id, strftime(order_date, '%Y-%m') AS month, discount_pct > 0 AS discounted,
+       count(*) AS lines, sum(quantity) AS units, sum(line_revenue) AS revenue
+FROM done_lines GROUP BY 1, 2, 3
+"""

@@ -396,3 +396,32 @@ SELECT s.region AS store_region, c.region AS customer_region, count(DISTINCT l.o
 FROM done_lines l JOIN stores s ON s.store_id = l.store_id JOIN customers c ON c.customer_id = l.customer_id
 GROUP BY 1, 2
 """
+
+
+def store_weekday_heatmap(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Completed revenue and orders per store, weekday and hour of the order
+    time, for staffing plans. Unknown store ids are kept with a null name.
+
+    Orders are counted per (store, weekday, hour) cell, at most 168 cells a
+    store, so the store-name join runs after aggregation on a small table.
+    """
+    t = as_tables(spark, source)
+    orders = completed_orders(t.shop_orders, t.order_items, keys=("store_id", "order_date"))
+    cells = orders.groupBy(
+        "store_id",
+        weekday_name("order_date").alias("day_of_week"),
+        F.hour("order_date").alias("hour"),
+    ).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    named = cells.join(t.stores.select("store_id", "store_name"), "store_id", "left")
+    return named.select("store_id", "store_name", "day_of_week", "hour", "revenue", "orders")
+
+
+STORE_WEEKDAY_HEATMAP_SQL = f"""{WITH_LINES},
+h AS (
+    SELECT store_id, dayname(order_date) AS day_of_week, CAST(hour(order_date) AS INTEGER) AS hour,
+           sum(line_revenue) AS revenue, count(DISTINCT order_id) AS orders
+    FROM done_lines GROUP BY 1, 2, 3
+)
+SELECT h.store_id, s.store_name, h.day_of_week, h.hour, h.revenue, h.orders
+FROM h LEFT JOIN stores s ON s.store_id = h.store_id
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.functions.exact import growth_percent, percent
 from tillroll.operators.orders import anchor_time, completed_lines, completed_orders, is_status, order_lines
+from tillroll.operators.pairs import co_occurrence_counts
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
 from tillroll.schema import RETURNED
 from tillroll.sources.tables import Tables, as_tables
@@ -277,14 +278,18 @@ FROM p
 """
 
 
-def product_pair_counts(spark: SparkSession, source: "str | Tables", min_orders: int = 5) -> DataFrame:
+def product_pair_counts(
+    spark: SparkSession, source: "str | Tables", min_orders: int = 5, split_above: int = 1000
+) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` completed
     orders, with each product's order count and the pair's lift.
 
     A-priori pruning: a pair can only reach ``min_orders`` if both products
     do, so products below it are dropped before the per-order self-join.
-    The self-join is keyed by order, whose line count is small, and the pair
-    counts are partially aggregated before they are shuffled.
+    Pairs are counted by :func:`co_occurrence_counts`: ordinary baskets are
+    joined with themselves inside the order partitioning, and an order with
+    more than ``split_above`` distinct frequent products is cut into slices
+    spread over many tasks, so no task emits all pairs of a huge order.
     """
     t = as_tables(spark, source)
     lines = completed_lines(t.shop_orders, t.order_items, order_columns=())
@@ -293,11 +298,11 @@ def product_pair_counts(spark: SparkSession, source: "str | Tables", min_orders:
     total_orders = baskets.agg(F.count_distinct("order_id")).scalar()
     frequent = product_orders.where(F.col("n_orders") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    together = together.where(F.col("orders_together") >= min_orders)
+    together = co_occurrence_counts(kept, "order_id", "product_id", min_orders, split_above).select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        F.col("together").alias("orders_together"),
+    )
     counts_a = frequent.select(F.col("product_id").alias("product_a"), F.col("n_orders").alias("orders_a"))
     counts_b = frequent.select(F.col("product_id").alias("product_b"), F.col("n_orders").alias("orders_b"))
     joined = together.join(counts_a, "product_a", "inner").join(counts_b, "product_b", "inner")

@@ -102,7 +102,11 @@ def monthly_revenue_stream(
         batch.unpersist()
         if months:
             current = spark.read.parquet(orders_table).where(F.col("order_month").isin(months))
-            refresh_monthly_table(spark, current.select(*ORDER_COLUMNS), order_items, months, monthly_table)
+            low, high = current.agg(F.min("order_id"), F.max("order_id")).first()
+            # Only lines in the id range of the touched months' orders are
+            # read; Parquet statistics skip the row groups outside it.
+            scoped = order_items.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+            refresh_monthly_table(spark, current.select(*ORDER_COLUMNS), scoped, months, monthly_table)
 
     run_to_end(read_feed_stream(spark, landing), handle, checkpoint)
     stored = read_if_exists(spark, monthly_table)
@@ -208,11 +212,20 @@ def product_daily_units_stream(
     table = f"{target}/units"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        joined = lines.join(batch, "order_id", "inner").dropDuplicates(["order_id", "order_item_id"])
+        batch.persist()
+        low, high = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        if low is None:
+            batch.unpersist()
+            return
+        # The id range of the batch reaches the Parquet scan, so row groups
+        # of lines outside it are skipped on their min/max statistics.
+        scoped = lines.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+        joined = scoped.join(batch, "order_id", "inner").dropDuplicates(["order_id", "order_item_id"])
         units = joined.groupBy("order_day", "product_id").agg(
             F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("lines")
         )
         _write_batch_partition(units, table, batch_id)
+        batch.unpersist()
 
     run_to_end(firsts, handle, checkpoint)
     parts = read_if_exists(spark, table)

@@ -254,3 +254,24 @@ def test_discount_groups_keep_unrecorded_discount_apart(spark):
         False: (1, 1, Decimal("12.00")),
         None: (1, 3, Decimal("36.00")),
     }
+
+
+def test_elasticity_skips_empty_month_and_is_null_for_unchanged_price(spark):
+    # January: 2 units at 10.00. March: 4 units at 5.00 (price -50%, units
+    # +100%, elasticity -2). April: 1 unit at 5.00 (price unchanged).
+    t = build(
+        spark,
+        shop_orders=[
+            order(1, 100, 1, "2024-01-10 10:00:00"),
+            order(2, 100, 1, "2024-03-10 10:00:00"),
+            order(3, 100, 1, "2024-04-10 10:00:00"),
+        ],
+        order_items=[line(1, 1, 10, 2, "10.00"), line(2, 1, 10, 4, "5.00"), line(3, 1, 10, 1, "5.00")],
+    )
+    rows = {r.month: r for r in trends.category_price_elasticity(spark, t).collect()}
+    assert rows["2024-01"].prev_month is None and rows["2024-01"].elasticity is None
+    march = rows["2024-03"]
+    assert (march.prev_month, march.units_change_pct, march.price_change_pct) == ("2024-01", D("100.00"), D("-50.00"))
+    assert march.elasticity == -2.0
+    april = rows["2024-04"]
+    assert (april.price_change_pct, april.elasticity) == (D("0.00"), None)

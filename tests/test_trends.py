@@ -19,6 +19,7 @@ CASES = [
     (trends.new_vs_returning_monthly, trends.NEW_VS_RETURNING_MONTHLY_SQL),
     (trends.store_region_mismatch_sales, trends.STORE_REGION_MISMATCH_SALES_SQL),
     (trends.store_weekday_heatmap, trends.STORE_WEEKDAY_HEATMAP_SQL),
+    (trends.category_price_elasticity, trends.CATEGORY_PRICE_ELASTICITY_SQL),
 ]
 
 

@@ -425,3 +425,73 @@ h AS (
 SELECT h.store_id, s.store_name, h.day_of_week, h.hour, h.revenue, h.orders
 FROM h LEFT JOIN stores s ON s.store_id = h.store_id
 """
+
+
+def category_price_elasticity(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per category and month with completed sales, against the category's
+    previous month with sales: the change in units, the change in the mean
+    charged price (revenue / units) and their ratio, the price elasticity
+    ``units change / price change`` between the two months.
+
+    ``units_change_pct`` and ``price_change_pct`` are exact percentages
+    rounded to two places. The price change is taken on exact quotients:
+    ``(revenue * prev_units - units * prev_revenue) / (units * prev_revenue)``.
+    ``elasticity`` is a double, null when the mean price did not move or
+    there is no previous month. The window runs per category over at most
+    one row per month.
+    """
+    monthly = category_monthly_revenue(spark, source).select(
+        "category_id", "category_name", "month", F.col("units_sold").cast("long").alias("units"), "revenue"
+    ).where(F.col("units") > 0)
+    by_month = Window.partitionBy("category_id").orderBy("month")
+    paired = monthly.select(
+        "*",
+        F.lag("month").over(by_month).alias("prev_month"),
+        F.lag("units").over(by_month).alias("prev_units"),
+        F.lag("revenue").over(by_month).alias("prev_revenue"),
+    )
+    price_diff = F.col("revenue") * F.col("prev_units") - F.col("units") * F.col("prev_revenue")
+    price_base = F.col("units") * F.col("prev_revenue")
+    units_term = (F.col("units") - F.col("prev_units")).cast("double") * price_base.cast("double")
+    elasticity = F.try_divide(
+        units_term, F.col("prev_units").cast("double") * F.nullif(price_diff, F.lit(0)).cast("double")
+    )
+    return paired.select(
+        "category_id",
+        "category_name",
+        "month",
+        "prev_month",
+        F.col("units").alias("units_sold"),
+        "revenue",
+        rounded_ratio("revenue", "units").alias("avg_price"),
+        growth_percent("units", "prev_units").alias("units_change_pct"),
+        percent(price_diff, price_base).alias("price_change_pct"),
+        elasticity.alias("elasticity"),
+    )
+
+
+CATEGORY_PRICE_ELASTICITY_SQL = f"""{WITH_LINES},
+m AS (
+    SELECT p.category_id, c.category_name, strftime(l.order_date, '%Y-%m') AS month,
+           CAST(sum(l.quantity) AS BIGINT) AS units, sum(l.line_revenue) AS revenue
+    FROM done_lines l JOIN products p ON p.product_id = l.product_id
+    JOIN categories c ON c.category_id = p.category_id
+    GROUP BY 1, 2, 3 HAVING sum(l.quantity) > 0
+),
+w AS (
+    SELECT *, lag(month) OVER (PARTITION BY category_id ORDER BY month) AS prev_month,
+           lag(units) OVER (PARTITION BY category_id ORDER BY month) AS prev_units,
+           lag(revenue) OVER (PARTITION BY category_id ORDER BY month) AS prev_revenue
+    FROM m
+),
+d AS (
+    SELECT *, revenue * prev_units - units * prev_revenue AS price_diff, units * prev_revenue AS price_base FROM w
+)
+SELECT category_id, category_name, month, prev_month, units AS units_sold, revenue,
+       {ratio_sql('revenue', 'units')} AS avg_price,
+       {ratio_sql('units - prev_units', 'prev_units', times=100)} AS units_change_pct,
+       {ratio_sql('price_diff', 'price_base', times=100)} AS price_change_pct,
+       CAST(units - prev_units AS DOUBLE) * CAST(price_base AS DOUBLE)
+           / (CAST(prev_units AS DOUBLE) * CAST(nullif(price_diff, 0) AS DOUBLE)) AS elasticity
+FROM d
+"""

@@ -275,3 +275,30 @@ def test_elasticity_skips_empty_month_and_is_null_for_unchanged_price(spark):
     assert march.elasticity == -2.0
     april = rows["2024-04"]
     assert (april.price_change_pct, april.elasticity) == (D("0.00"), None)
+
+
+def test_repeat_buyer_needs_two_completed_orders_not_two_lines(spark):
+    # Customer 100 buys product 10 in orders 1 and 2 (repeat). Customer 101
+    # buys it twice within order 3 and again in returned order 4 (no repeat).
+    t = build(
+        spark,
+        shop_orders=[
+            order(1, 100, 1, "2024-01-05 10:00:00"),
+            order(2, 100, 1, "2024-02-05 10:00:00"),
+            order(3, 101, 1, "2024-01-07 10:00:00"),
+            order(4, 101, 1, "2024-03-07 10:00:00", "Returned"),
+        ],
+        order_items=[
+            line(1, 1, 10, 1, "5.00"),
+            line(2, 1, 10, 1, "5.00"),
+            line(3, 1, 10, 1, "5.00"),
+            line(3, 2, 10, 2, "5.00"),
+            line(3, 3, 11, 1, "20.00"),
+            line(4, 1, 10, 1, "5.00"),
+        ],
+    )
+    rows = {r.product_id: (r.buyers, r.repeat_buyers, r.repeat_rate_pct)
+            for r in products.repeat_purchase_products(spark, t).collect()}
+    assert rows == {10: (2, 1, D("50.00")), 11: (1, 0, D("0.00"))}
+    sizes = {r.basket_size: r.orders for r in products.basket_size_distribution(spark, t).collect()}
+    assert sizes == {1: 2, 2: 1}

@@ -18,6 +18,8 @@ CASES = [
     (products.negative_margin_products, products.NEGATIVE_MARGIN_PRODUCTS_SQL),
     (products.database_overview, products.DATABASE_OVERVIEW_SQL),
     (products.discount_effect_audit, products.DISCOUNT_EFFECT_AUDIT_SQL),
+    (products.basket_size_distribution, products.BASKET_SIZE_DISTRIBUTION_SQL),
+    (products.repeat_purchase_products, products.REPEAT_PURCHASE_PRODUCTS_SQL),
     (lookups.orders_in_range, lookups.ORDERS_IN_RANGE_SQL),
     (lookups.customer_order_history, lookups.CUSTOMER_ORDER_HISTORY_SQL),
     (lookups.customer_by_email, lookups.CUSTOMER_BY_EMAIL_SQL),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
-from tillroll.functions.exact import growth_percent, percent
+from tillroll.functions.exact import growth_percent, percent, rounded_ratio
 from tillroll.operators.orders import anchor_time, completed_lines, completed_orders, is_status, order_lines
 from tillroll.operators.pairs import co_occurrence_counts
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
@@ -446,3 +446,87 @@ SELECT product_id, strftime(order_date, '%Y-%m') AS month, discount_pct > 0 AS d
        count(*) AS lines, sum(quantity) AS units, sum(line_revenue) AS revenue
 FROM done_lines GROUP BY 1, 2, 3
 """
+
+
+def basket_size_distribution(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Completed orders by basket size (distinct products in the order):
+    orders, units, revenue, average order value and share of all orders.
+
+    The per-order collapse reuses the order partitioning of the lines; the
+    final table has one row per basket size, so its share window is small.
+    """
+    t = as_tables(spark, source)
+    lines = completed_lines(t.shop_orders, t.order_items, order_columns=())
+    per_order = lines.groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("basket_size"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_revenue").alias("revenue"),
+    )
+    sizes = per_order.groupBy("basket_size").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return sizes.select(
+        "basket_size",
+        "orders",
+        "units",
+        "revenue",
+        rounded_ratio("revenue", "orders").alias("avg_order_value"),
+        percent("orders", F.sum("orders").over(Window.partitionBy())).alias("pct_of_orders"),
+    )
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""{WITH_LINES},
+o AS (
+    SELECT order_id, count(DISTINCT product_id) AS basket_size, sum(quantity) AS units,
+           sum(line_revenue) AS revenue
+    FROM done_lines GROUP BY 1
+),
+s AS (
+    SELECT basket_size, count(*) AS orders, sum(units) AS units, sum(revenue) AS revenue FROM o GROUP BY 1
+)
+SELECT basket_size, orders, units, revenue, {ratio_sql('revenue', 'orders')} AS avg_order_value,
+       {ratio_sql('orders', 'sum(orders) OVER ()', times=100)} AS pct_of_orders
+FROM s
+"""
+
+
+def repeat_purchase_products(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per product with completed sales: customers who bought it, customers
+    who bought it in two or more distinct completed orders, and the percent
+    of buyers who came back for it. Orphan product ids are kept with a null
+    name.
+
+    Lines are reduced to distinct (order, product, customer) inside the
+    order partitioning, then counted per (product, customer) with map-side
+    partial sums, so the busiest customer and the busiest product each
+    collapse before their shuffle.
+    """
+    t = as_tables(spark, source)
+    lines = completed_lines(t.shop_orders, t.order_items, order_columns=("customer_id",))
+    bought = lines.select("order_id", "product_id", "customer_id").distinct()
+    per_buyer = bought.groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    per_product = per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_orders") >= F.lit(2)).alias("repeat_buyers"),
+    )
+    named = per_product.join(t.products.select("product_id", "product_name"), "product_id", "left")
+    return named.select(
+        "product_id",
+        "product_name",
+        "buyers",
+        "repeat_buyers",
+        percent("repeat_buyers", "buyers").alias("repeat_rate_pct"),
+    )
+
+
+REPEAT_PURCHASE_PRODUCTS_SQL = f"""{WITH_LINES},
+pc AS (SELECT product_id, customer_id, count(DISTINCT order_id) AS n FROM done_lines GROUP BY 1, 2),
+p AS (
+    SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers FROM pc GROUP BY 1
+)
+SELECT p.product_id, pr.product_name, p.buyers, p.repeat_buyers,
+       {ratio_sql('p.repeat_buyers', 'p.buyers', times=100)} AS repeat_rate_pct
+FROM p LEFT JOIN products pr ON pr.product_id = p.product_id
+"""

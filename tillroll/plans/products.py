@@ -51,9 +51,11 @@ def top_products(spark: SparkSession, source: "str | Tables", n: int = 15) -> Da
     the ranks of the survivors equal their global ranks.
     """
     t = as_tables(spark, source)
-    sales = product_sales(t)
-    total = sales.agg(F.sum("revenue")).scalar()
+    # One row per product (bounded by the catalog), so the grand total is a
+    # window over that table and the line pipeline runs once.
+    sales = product_sales(t).withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
     top = sales.orderBy(F.desc("revenue"), F.asc("product_id")).limit(n)
+    total = F.col("_total")
     # At most n rows reach this window.
     rank = F.rank().over(Window.orderBy(F.desc("revenue"))).cast("int")
     return top.select(

@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
@@ -57,8 +57,11 @@ def heavy_hitter_products(spark: SparkSession, source: "str | Tables", min_share
     t = as_tables(spark, source)
     lines = completed_lines(t.shop_orders, t.order_items, order_columns=())
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = per_product.agg(F.sum("approx_lines")).scalar()
-    hitters = per_product.where(F.col("approx_lines") >= total * F.lit(min_share))
+    # One row per product id: the total is a window over that bounded table,
+    # so the line pipeline runs once.
+    counted = per_product.withColumn("_total", F.sum("approx_lines").over(Window.partitionBy()))
+    total = F.col("_total")
+    hitters = counted.where(F.col("approx_lines") >= total * F.lit(min_share))
     return hitters.select(
         "product_id",
         "approx_lines",

@@ -12,6 +12,7 @@ CASES = [
     (quality.type_domain_check, quality.TYPE_DOMAIN_CHECK_SQL),
     (quality.status_spelling_audit, quality.STATUS_SPELLING_AUDIT_SQL),
     (quality.shared_email_audit, quality.SHARED_EMAIL_AUDIT_SQL),
+    (quality.shared_email_members, quality.SHARED_EMAIL_MEMBERS_SQL),
     (quality.late_arrival_audit, quality.LATE_ARRIVAL_AUDIT_SQL),
     (quality.line_price_audit, quality.LINE_PRICE_AUDIT_SQL),
     (quality.status_change_audit, quality.STATUS_CHANGE_AUDIT_SQL),

@@ -192,21 +192,46 @@ FROM shop_orders GROUP BY order_status
 """
 
 
-def shared_email_audit(spark: SparkSession, source: "str | Tables") -> DataFrame:
-    """Addresses (trimmed, lower case) held by two or more customers.
-
-    Keys are counted first; only shared keys have their ids gathered, so the
-    id lists hold just the customers the report names.
+def shared_email_members(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """One row per customer whose address (trimmed, lower case) is held by
+    two or more customers: ``email_key``, ``customer_id`` and the number of
+    customers sharing the key.
+
+    This long form stays distributed however many customers share one
+    address (a guest-checkout address can hold a large share of them); keys
+    are counted with map-side partial sums and only shared keys are kept.
     """
     t = as_tables(spark, source)
     keyed = t.customers.select(email_key("email").alias("email_key"), "customer_id").distinct()
     counts = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= 2)
-    shared = keyed.join(counts, "email_key", "left_semi")
+    return keyed.join(counts, "email_key", "inner").select("email_key", "customer_id", "customers")
+
+
+def shared_email_audit(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Addresses (trimmed, lower case) held by two or more customers, with
+    the sorted list of their customer ids.
+
+    Keys are counted first; only shared keys have their ids gathered, so the
+    id lists hold just the customers the report names. The list of one
+    address is a single value, so it grows with the number of customers
+    sharing it; :func:`shared_email_members` gives the same pairs as rows.
+    """
+    shared = shared_email_members(spark, source)
     return shared.groupBy("email_key").agg(
         F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids")
     )
 
 
+SHARED_EMAIL_MEMBERS_SQL = """
+WITH k AS (
+    SELECT DISTINCT lower(trim(email, (' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))) AS email_key, customer_id
+    FROM customers
+),
+c AS (SELECT email_key, count(*) AS customers FROM k GROUP BY email_key HAVING count(*) >= 2)
+SELECT k.email_key, k.customer_id, c.customers FROM k JOIN c ON c.email_key = k.email_key
+"""
+
+
 SHARED_EMAIL_AUDIT_SQL = """
 WITH k AS (
     SELECT DISTINCT lower(trim(email, (' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))) AS email_key, customer_id

@@ -128,9 +128,19 @@ def with_monthly_measures(monthly: DataFrame, periods: int = 3) -> DataFrame:
 
 
 def recompute_months(shop_orders: DataFrame, order_items: DataFrame, months: list[str]) -> DataFrame:
-    """Completed revenue and orders of the given months, from scratch."""
+    """Completed revenue and orders of the given months, from scratch.
+
+    Only lines in the order-id range of those months' orders are read: the
+    range reaches the Parquet scan, whose min/max statistics skip the row
+    groups outside it when lines are stored in order-id order.
+    """
     scoped = shop_orders.where(in_months("order_date", months))
-    orders = completed_orders(scoped, order_items, keys=("order_date",))
+    low, high = scoped.agg(F.min("order_id"), F.max("order_id")).first()
+    if low is None:
+        lines = order_items.where(F.lit(False))
+    else:
+        lines = order_items.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+    orders = completed_orders(scoped, lines, keys=("order_date",))
     return orders.groupBy(month_label("order_date").alias("month")).agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )

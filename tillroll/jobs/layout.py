@@ -82,10 +82,15 @@ def current_with_day(shop_orders: DataFrame) -> DataFrame:
 
 
 def layout_date_status(spark: SparkSession, source: "str | Tables", target: "str | None" = None) -> DataFrame:
-    """Current orders with ``order_day``, clustered by (order_day, status)."""
+    """Current orders with ``order_day``, clustered by (order_day, status).
+
+    The order time is the last range key, so a very busy day and status is
+    still split over several tasks and files.
+    """
     t = as_tables(spark, source)
     target = target or default_target(spark, "layout_date_status", source)
-    write_clustered(current_with_day(t.shop_orders), target, ["order_day", "order_status"], ["order_day", "order_status", "order_date"])
+    keys = ["order_day", "order_status", "order_date"]
+    write_clustered(current_with_day(t.shop_orders), target, keys, keys)
     return spark.read.parquet(target).select(*ORDER_DAY_COLUMNS)
 
 
@@ -102,11 +107,16 @@ CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "
 
 
 def layout_email(spark: SparkSession, source: "str | Tables", target: "str | None" = None) -> DataFrame:
-    """Customers plus ``email_key`` (trimmed, lower case), clustered by it."""
+    """Customers plus ``email_key`` (trimmed, lower case), clustered by it.
+
+    The customer id is the last range key, so an address shared by many
+    customers (a guest-checkout address) is still split over several tasks.
+    """
     t = as_tables(spark, source)
     target = target or default_target(spark, "layout_email", source)
     keyed = t.customers.select(*CUSTOMER_COLUMNS, email_key("email").alias("email_key"))
-    write_clustered(keyed, target, ["email_key"], ["email_key", "customer_id"], bloom_columns=("email_key",))
+    keys = ["email_key", "customer_id"]
+    write_clustered(keyed, target, keys, keys, bloom_columns=("email_key",))
     return spark.read.parquet(target).select(*CUSTOMER_COLUMNS, "email_key")
 
 

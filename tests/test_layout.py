@@ -60,3 +60,25 @@ def test_clustered_copies_read_less(spark, sf_mid, scratch_dir):
     # The guest account's orders are spread over several files.
     guest_files = report[("customer_order_history", "after")].files_read
     assert guest_files >= 1
+
+
+def test_shared_address_is_split_over_several_files(spark, scratch_dir):
+    # Made-up customers: 300 of 400 share one guest address in mixed case.
+    from pyspark.sql import functions as F
+
+    from tests.builders import build, day
+
+    rows = [
+        (i, "F", "L", (" Guest@Example.com " if i % 2 else "guest@example.com") if i < 300 else f"c{i}@example.com",
+         None, None, None, day("2020-01-01"))
+        for i in range(400)
+    ]
+    t = build(spark, customers=rows)
+    target = os.path.join(scratch_dir, "email")
+    laid = layout.layout_email(spark, t, target)
+    guest = laid.where(F.col("email_key") == "guest@example.com")
+    assert guest.count() == 300
+    files = guest.select(F.input_file_name().alias("f")).distinct().count()
+    assert files > 1
+    found = layout.customer_by_email_on_copy(laid, "GUEST@example.com ")
+    assert found.count() == 300

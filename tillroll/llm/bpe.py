@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 #: White space by the Unicode property, which leaves out U+001C to U+001F.
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Distinct words whose tokens a worker remembers; longer ones are streamed.
-MEMORY, LONG_WORD = 800_000, 200
+#: Distinct words whose tokens a worker remembers in a task, the first ones
+#: and so the frequent ones; long ones are not kept.
+MEMORY, LONG_WORD = 300_000, 200
 #: Output bytes after which a batch is sent on.
 BATCH_BYTES = 8 << 20
 #: Sorts after every merge.
@@ -133,9 +134,7 @@ class Transducer:
         yield from self.merge(held)
 
     def _remember(self, chunk: str, ids: bytes) -> bytes:
-        if len(chunk) <= LONG_WORD:
-            if len(self.known) >= MEMORY:
-                self.known.clear()
+        if len(chunk) <= LONG_WORD and len(self.known) < MEMORY:
             self.known[chunk] = ids
         return ids
 
@@ -187,6 +186,8 @@ def _ready(definition: str) -> Transducer:
 def _encode(shared, decode: bool):
     def run(batches):
         own = _ready(shared.value)
+        if len(own.known) >= MEMORY:  # another task may hold another language
+            own.known.clear()
         for batch in batches:
             ids, texts = batch.columns
             rows, held, at = [], 0, 0

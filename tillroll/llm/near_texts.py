@@ -2,8 +2,9 @@
 
 Each hash function gives two signature values, the smallest and the largest
 hash of a document's shingle set, so half the evaluations fill a signature.
-Bands of four values put similar documents into shared buckets, and every link
-is confirmed on the full shingle sets.
+Bands of four values put similar documents into shared buckets, where whole
+signatures are compared. What they find alike is compared once more on the full
+shingle sets, and only this decides a link.
 
 With 64 functions there are 32 bands: a pair of documents that share 75% of
 their shingles misses all of them with probability 5e-6.
@@ -14,12 +15,14 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.linking import batches_of, group_by_buckets
-from tillroll.llm.shingles import WIDTH, shingle_sets, similar
+from tillroll.llm.components import connected_components
+from tillroll.llm.linking import EDGES, batches_of, group_by_buckets, in_blocks, sides, spanning_links
+from tillroll.llm.shingles import shingle_sets, similar
 from tillroll.llm.storage import Scratch
 
 FUNCTIONS = 64
@@ -67,14 +70,47 @@ def _bands(batches):
     return batches_of(columns, batches)
 
 
-def _agreeing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Pairs whose signatures agree in at least half their values. At 75%
-    similarity, 64 of 128 or fewer agree with probability 1e-9."""
+def _agree(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Signatures that agree in at least half their values. At 75% similarity
+    fewer agree with probability 1e-10."""
+    x, y = x.view(np.uint32), y.view(np.uint32)
+    return 2 * (x == y).sum(axis=1) >= x.shape[1]
+
+
+def _agree_across(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     x, y = x.view(np.uint32), y.view(np.uint32)
     agree = np.zeros((len(x), len(y)), np.uint8)
     for k in range(x.shape[1]):
         agree += x[:, k, None] == y[None, :, k]
-    return 2 * agree.astype(np.uint16) >= x.shape[1]
+    return agree >= x.shape[1] // 2
+
+
+def _shingled(batches):
+    def columns(ids: pa.Array, texts: pa.Array) -> dict:
+        return {"id": ids, "hashes": pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())}
+
+    return batches_of(columns, batches)
+
+
+def _confirmed(scratch: Scratch, source: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The groups that remain when every link is held against the full sets.
+
+    Members of a group are compared in blocks, so its size bounds no task.
+    """
+    members = groups.withColumnRenamed("node", "id")
+    texts = source.select(F.col("doc_id").alias("id"), "text").join(members.select("id"), "id").distinct()
+    sets = scratch.keep(texts.select("id", "text").mapInArrow(_shingled, "id long, hashes binary"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    cells = in_blocks(members, scratch.keep(sizes), "component").join(sets, "id").select("cell", "part", "id", "hashes")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right, _ = sides(rows)
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        x, y = ([np.frombuffer(h, np.uint64) for h in side["hashes"]] for side in (left, right))
+        return spanning_links(similar(x, y, percent), left["id"].to_numpy(), right["id"].to_numpy())
+
+    return connected_components(scratch, cells.groupBy("cell").applyInPandas(compare, EDGES))
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -101,23 +137,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = scratch.keep(usable.groupBy("digest").agg(F.min("doc_id").alias("id")))
     nodes = scratch.keep(usable.join(firsts, "digest").where("doc_id = id").select("id", "sketch").dropDuplicates(["id", "sketch"]))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """Compare the full sets, made again from the texts of the pairs."""
-        wanted = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        texts = scratch.keep(source.join(wanted, "doc_id"))
-        left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-
-        def compare(batches):
-            def columns(a, b, text_a, text_b) -> dict:
-                keep = pa.array([similar(x, y, percent) for x, y in zip(shingle_sets(text_a), shingle_sets(text_b))], pa.bool_())
-                return {"a": a.filter(keep), "b": b.filter(keep)}
-
-            return batches_of(columns, batches)
-
-        both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        return both.mapInArrow(compare, "a long, b long")
-
-    groups = group_by_buckets(scratch, nodes.mapInArrow(_bands, "bucket long, id long"), nodes, _agreeing, confirm)
+    alike = group_by_buckets(scratch, nodes.mapInArrow(_bands, "bucket long, id long"), nodes, _agree, _agree_across)
+    groups = _confirmed(scratch, source, alike, percent)
     named = firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     classes = scratch.keep(named)
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -99,7 +99,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = np.array(batch.column(2).to_pylist(), object)
         for width in np.unique(widths):
             own = np.flatnonzero(widths == width)
-            names = buckets(np.frombuffer(b"".join(sketches[own]), np.float64).reshape(len(own), -1)) * 64 + int(width) % 64
+            names = buckets(np.frombuffer(b"".join(sketches[own]), np.float64).reshape(len(own), -1)) // 65536 * 65536 + int(width) % 65536
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(names.ravel()), "id": pa.array(np.repeat(ids[own], names.shape[1]))})
 
 
@@ -130,24 +130,14 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE) -> Dat
     nodes = scratch.keep(usable.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).select("id", "v.width", "v.sketch", "copies"))
     copies = usable.select("id", "v.sketch").join(nodes.select(F.col("id").alias("node"), "sketch"), "sketch").select("id", "node")
 
-    def alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        x, y = x.view(np.float64), y.view(np.float64)
-        return x @ y.T >= cosine - 1e-9
+    def pairwise(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", x.view(np.float64), y.view(np.float64)) >= cosine
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        left, right = (nodes.select(F.col("id").alias(x), F.col("sketch").alias(f"v_{x}")) for x in "ab")
-
-        def compare(batches):
-            def columns(a, b, x, y) -> dict:
-                keep = pa.array([len(p) == len(q) and float(np.frombuffer(p) @ np.frombuffer(q)) >= cosine for p, q in zip(x.to_pylist(), y.to_pylist())], pa.bool_())
-                return {"a": a.filter(keep), "b": b.filter(keep)}
-
-            return batches_of(columns, batches)
-
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "v_a", "v_b").mapInArrow(compare, "a long, b long")
+    def crosswise(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return x.view(np.float64) @ y.view(np.float64).T >= cosine
 
     entries = nodes.select("id", "width", "sketch").mapInArrow(_entries, "bucket long, id long").distinct()
-    groups = group_by_buckets(scratch, entries, nodes.select("id", "sketch"), alike, confirm)
+    groups = group_by_buckets(scratch, entries, nodes.select("id", "sketch"), pairwise, crosswise)
 
     # All links of a vector lie inside its group: count them there, in blocks.
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -90,11 +90,30 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
         row = to
 
 
-def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether the intersection is at least ``percent`` of the union."""
-    if not len(x) or not len(y) or 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-        return False
-    both = np.concatenate([x, y])
-    both.sort()
-    common = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * common >= percent * (len(x) + len(y) - common)
+def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Size of the intersection of every left set with every right set.
+
+    The sets become rows of a 0/1 matrix with a column per shared hash, and
+    the counts are a matrix product, ``width`` columns at a time.
+    """
+    sets = [*left, *right]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    column, owner = (np.cumsum(held > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [at, at + width]))
+        block = np.zeros((len(sets), min(width, int(column[-1]) + 1 - at)), np.float32)
+        block[owner[part], column[part] - at] = 1
+        counts += block[: len(left)] @ block[len(left) :].T
+    return counts.astype(np.int64)
+
+
+def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Where the intersection is at least ``percent`` of the union."""
+    common = common_counts(left, right)
+    sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :]
+    return 100 * common >= percent * (sizes - common)

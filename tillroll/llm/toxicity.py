@@ -29,6 +29,8 @@ SAMPLE = 6000
 #: Standard errors by which a feature's share must differ between the classes.
 SIGNAL = 3.0
 THRESHOLD = 0.7
+#: Distinct words whose slots a worker remembers; frequent ones come first.
+MEMORY = 150_000
 _OTHER = re.compile(r"[\W\d_]+")
 _KNOWN: dict[str, bytes] = {}
 
@@ -37,10 +39,10 @@ def _features(chunk: str) -> bytes:
     """Packed slots of a word and its stems; none for a chunk without letters."""
     word = _OTHER.sub("", chunk)
     terms = [word, *(f"{n} {word[:n]}" for n in STEMS)] if word else []
-    if len(_KNOWN) >= 500_000:  # bounds the memory of a worker
-        _KNOWN.clear()
-    _KNOWN[chunk] = np.array([zlib.crc32(t.encode("utf-8", "replace")) % SLOTS for t in terms], np.int32).tobytes()
-    return _KNOWN[chunk]
+    slots = np.array([zlib.crc32(t.encode("utf-8", "replace")) % SLOTS for t in terms], np.int32).tobytes()
+    if len(_KNOWN) < MEMORY:
+        _KNOWN[chunk] = slots
+    return slots
 
 
 def text_features(text: str | None) -> np.ndarray:

@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import small_batches
+
 #: White space by the Unicode property, which leaves out U+001C to U+001F.
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -215,6 +217,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, decode: bool = True)
     The file is read here and sent to the executors; it holds a fixed
     vocabulary.
     """
+    small_batches(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

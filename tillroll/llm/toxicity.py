@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.linking import batches_of
+from tillroll.llm.storage import small_batches
 
 SLOTS = 1 << 18
 RANK = 4
@@ -136,6 +138,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, sample: int =
     feature slots reach the session, never texts. Without labels of both
     classes, every text scores the share of toxic labels.
     """
+    small_batches(documents.sparkSession)
     marked = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = [marked.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for value in (0, 1)]
     rows = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1]).distinct()), "doc_id").select("toxic", "text")
@@ -151,17 +154,18 @@ def toxicity(documents: DataFrame, model: FactorizationMachine, threshold: float
     get the score of a text without features. Ids, labels and other columns
     never enter a score; columns of these two names are replaced.
     """
-    used = np.flatnonzero(model.weights.any() * (model.weights != 0) | (model.factors != 0).any(axis=1))
+    small_batches(documents.sparkSession)
+    used = np.flatnonzero((model.weights != 0) | (model.factors != 0).any(axis=1))
     shared = documents.sparkSession.sparkContext.broadcast((model.bias, used, model.weights[used], model.factors[used]))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bias, used, weights, factors = shared.value
         own = FactorizationMachine(bias, np.zeros(SLOTS), np.zeros((SLOTS, RANK)))
         own.weights[used], own.factors[used] = weights, factors
-        found = [text_features(t) for t in texts]
-        slots = np.concatenate(found) if len(found) else np.empty(0, np.int32)
-        return pd.Series(own.scores(slots, np.array([len(f) for f in found], int)))
+        for texts in batches:
+            found = [np.empty(0, np.int32), *map(text_features, texts)]
+            yield pd.Series(own.scores(np.concatenate(found), np.array([len(f) for f in found[1:]], int)), dtype=float)
 
     scored = documents.withColumn("score", score(F.col("text").cast("string")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -54,14 +54,13 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     links = scratch.keep(votes.groupBy("conv_id", "turn").agg(first.alias("reply_to")))
 
     # Follow the replies to the start of the thread, twice as far each time.
-    chains = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"))
-    while True:
+    # Chains that have reached it are left alone.
+    chains = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    while not chains.where("open").isEmpty():
         up = chains.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
-        chains = scratch.keep(chains.join(up, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved")))
-        if chains.where("moved").isEmpty():
-            break
-        chains = chains.drop("moved")
+        further = chains.where("open").join(up, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("open"))
+        chains = scratch.keep(chains.where("not open").union(further))
     found = scratch.keep(links.join(chains, ["conv_id", "turn"]).select("conv_id", "turn", "reply_to", "thread", "depth"))
 
     own = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~x.rlike(MARKS)), "\n")

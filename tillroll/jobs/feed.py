@@ -175,7 +175,9 @@ def incremental_monthly_refresh(
     t = as_tables(spark, source)
     target = target or default_target(spark, "incremental_monthly_refresh", source)
     table, progress = f"{target}/monthly", f"{target}/_progress"
-    mark = progress_mark(spark, progress, "high_water_mark")
+    # A write that failed midway may have left no table: then start over.
+    lost = read_if_exists(spark, table) is None
+    mark = None if lost else progress_mark(spark, progress, "high_water_mark")
     feed = t.shop_orders
     new_rows = feed if mark is None else feed.where(F.col("loaded_at") > F.lit(mark))
     high = new_rows.agg(F.max("loaded_at")).first()[0]

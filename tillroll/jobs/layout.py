@@ -66,7 +66,7 @@ def write_clustered(
     laid = df.repartitionByRange(_slices(spark, slices), *range_keys).sortWithinPartitions(
         *(partition_by or []), *(sort_keys or range_keys)
     )
-    writer = laid.write.mode("overwrite")
+    writer = laid.write.mode("overwrite").option("partitionOverwriteMode", "static")
     for column in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     if max_records_per_file:
@@ -127,7 +127,9 @@ def layout_store_date(spark: SparkSession, source: "str | Tables", target: "str
     write_clustered(
         current_with_day(t.shop_orders), target, ["store_id", "order_date"], ["order_date"], partition_by=["store_id"]
     )
-    return spark.read.parquet(target).select(*ORDER_DAY_COLUMNS)
+    # Folder names are text; left to itself, Spark would read them as int.
+    stored = spark.read.parquet(target)
+    return stored.withColumn("store_id", F.col("store_id").cast("long")).select(*ORDER_DAY_COLUMNS)
 
 
 # Current orders plus their order day, as the date-based copies hold them.

@@ -23,8 +23,10 @@ key would.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
@@ -190,36 +192,42 @@ def _keyed(df: DataFrame, table: str, cond, reason: str) -> DataFrame:
     )
 
 
+def _row_rules(name: str) -> dict[str, Column]:
+    """What a single row of a table can break, by reason."""
+    needed = [F.col(c).isNull() for c in required_columns(name) if c != PRIMARY_KEYS[name]]
+    long = [F.coalesce(F.char_length(c) > F.lit(n), F.lit(False)) for c, n in TEXT_LIMITS.get(name, {}).items()]
+    return {reason: reduce(or_, rules) for reason, rules in ((NULL_REQUIRED, needed), (TOO_LONG, long)) if rules}
+
+
+def _missing_parents(t: Tables, fk) -> DataFrame:
+    """Values of a reference that name no parent row. Distinct child values
+    first: the anti join then sees each value once."""
+    values = t.get(fk.child_table).where(F.col(fk.child_column).isNotNull()).select(fk.child_column).distinct()
+    parents = t.get(fk.parent_table).select(F.col(fk.parent_column).alias(fk.child_column))
+    return values.join(parents, fk.child_column, "left_anti")
+
+
 def quarantine_reasons(t: Tables) -> DataFrame:
     """(table_name, row_key, reason) for every rule a raw row breaks."""
-    found = []
-    for name in SCHEMAS:
-        df = t.get(name)
-        key = PRIMARY_KEYS[name]
-        needed = [c for c in required_columns(name) if c != key]
-        if needed:
-            any_null = F.lit(False)
-            for c in needed:
-                any_null = any_null | F.col(c).isNull()
-            found.append(_keyed(df, name, any_null, NULL_REQUIRED))
-        limits = TEXT_LIMITS.get(name, {})
-        if limits:
-            too_long = F.lit(False)
-            for c, n in limits.items():
-                too_long = too_long | F.coalesce(F.char_length(c) > F.lit(n), F.lit(False))
-            found.append(_keyed(df, name, too_long, TOO_LONG))
+    found = [_keyed(t.get(name), name, rule, reason) for name in SCHEMAS for reason, rule in _row_rules(name).items()]
     for fk in FOREIGN_KEYS:
-        child = t.get(fk.child_table)
-        # Distinct child values first: the anti join then sees each value
-        # once, and the (small) set of missing values is joined back.
-        values = child.where(F.col(fk.child_column).isNotNull()).select(fk.child_column).distinct()
-        parents = t.get(fk.parent_table).select(F.col(fk.parent_column).alias(fk.child_column))
-        missing = values.join(parents, fk.child_column, "left_anti")
-        orphans = child.join(missing, fk.child_column, "left_semi")
+        orphans = t.get(fk.child_table).join(_missing_parents(t, fk), fk.child_column, "left_semi")
         found.append(_keyed(orphans, fk.child_table, F.lit(True), ORPHAN))
     return union_all(found).distinct()
 
 
+def clean_rows(t: Tables, name: str) -> DataFrame:
+    """The rows of a table that break no rule. Another version of the same
+    key may be in quarantine."""
+    rows = t.get(name)
+    for rule in _row_rules(name).values():
+        rows = rows.where(~rule)
+    for fk in FOREIGN_KEYS:
+        if fk.child_table == name:
+            rows = rows.join(_missing_parents(t, fk), fk.child_column, "left_anti")
+    return rows.select(*SCHEMAS[name].fieldNames())
+
+
 def quarantine_bad_rows(spark: SparkSession, source: "str | Tables", target: "str | None" = None) -> DataFrame:
     """Write the quarantine (table_name, row_key, reason) and clean copies
     of the six tables without the quarantined rows; return the quarantine."""
@@ -229,10 +237,7 @@ def quarantine_bad_rows(spark: SparkSession, source: "str | Tables", target: "st
     write_parquet(quarantine, f"{target}/quarantine")
     stored = spark.read.parquet(f"{target}/quarantine")
     for name in SCHEMAS:
-        key = PRIMARY_KEYS[name]
-        bad = stored.where(F.col("table_name") == F.lit(name)).select(F.col("row_key").alias(key)).distinct()
-        clean = t.get(name).join(bad, key, "left_anti").select(*SCHEMAS[name].fieldNames())
-        write_parquet(clean, table_path(f"{target}/clean", name))
+        write_parquet(clean_rows(t, name), table_path(f"{target}/clean", name))
     return stored
 
 

@@ -30,10 +30,14 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> "DataFrame |
         return None
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: "list[str] | None" = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+def write_parquet(
+    df: DataFrame, path: str, partition_by: "list[str] | None" = None, mode: str = "overwrite", *, keep_others: bool = False
+) -> None:
+    """Replace the table at ``path``; with ``keep_others``, only the
+    partitions that ``df`` has rows for."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -80,7 +84,7 @@ def upsert_partitions(
         current = existing.where(F.col(partition).isin(touched)).select(*batch.columns)
         merged = batch.unionByName(current)
     result = frozen(latest_by_key(merged, key, version))
-    write_parquet(result, target, partition_by=[partition])
+    write_parquet(result, target, partition_by=[partition], keep_others=True)
     return touched
 
 

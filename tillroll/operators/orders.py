@@ -128,7 +128,8 @@ def order_totals(lines: DataFrame, keys: tuple[str, ...] = ("customer_id", "stor
     into a plain count.
     """
     return lines.groupBy("order_id", *keys).agg(
-        F.sum("line_revenue").alias("revenue"),
+        # Narrow enough that sums over orders stay decimal(31,2).
+        F.sum("line_revenue").cast("decimal(21,2)").alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )

@@ -70,22 +70,24 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def _member_means(assigned: DataFrame, k: int) -> list[list[float]]:
+def _member_means(assigned: DataFrame, centers: list[list[float]]) -> list[list[float]]:
+    """Mean of each cluster's members; a cluster without members stays put."""
     # k rows of 3 numbers: the only data brought to the driver.
     rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
     means = {r.cluster: [r[c] for c in FEATURES] for r in rows}
-    return [means[i] for i in range(k) if i in means]
+    return [means.get(i, center) for i, center in enumerate(centers)]
 
 
 def rfm_kmeans_clusters(
-    spark: SparkSession, source: "str | Tables", k: int = 4, seed: int = 42, max_refinements: int = 50
+    spark: SparkSession, source: "str | Tables", k: int = 4, seed: int = 42, max_refinements: int = 500
 ) -> DataFrame:
     """Cluster customers by standardised log R, F and M into ``k`` groups.
 
     Spark ML's k-means gives the starting centres. Lloyd steps then repeat
     (centroid = mean of members, members move to the nearest centroid)
     until no customer moves, so each customer's reported distance is to
-    the mean of its own cluster and no other centroid is nearer.
+    the mean of its own cluster and no other centroid is nearer. Clusters
+    that still move after ``max_refinements`` steps are an error.
     """
     t = as_tables(spark, source)
     features = frozen(standardized_rfm(metrics_of(t.shop_orders, t.order_items)))
@@ -94,14 +96,16 @@ def rfm_kmeans_clusters(
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = frozen(features.withColumn("cluster", _nearest(centers)))
     for _ in range(max_refinements):
-        centers = _member_means(assigned, k)
+        centers = _member_means(assigned, centers)
         moved = assigned.withColumn("_next", _nearest(centers))
         moved = frozen(moved)
         if moved.where(F.col("_next") != F.col("cluster")).limit(1).count() == 0:
             assigned = moved.drop("_next")
             break
         assigned = moved.withColumn("cluster", F.col("_next")).drop("_next")
-    centers = _member_means(assigned, k)
+    else:
+        raise RuntimeError(f"customers still move after {max_refinements} steps; raise max_refinements")
+    centers = _member_means(assigned, centers)
     distance = F.lit(0.0)
     for i, center in enumerate(centers):
         distance = F.when(F.col("cluster") == i, F.sqrt(_squared_distance(center))).otherwise(distance)

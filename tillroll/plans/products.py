@@ -239,7 +239,7 @@ def slow_moving_products(spark: SparkSession, source: "str | Tables", days: int
     recent_orders = t.shop_orders.where(F.col("order_date") >= cutoff).select("order_id")
     recent_products = t.order_items.select("order_id", "product_id").join(
         recent_orders, "order_id", "left_semi"
-    ).select("product_id")
+    ).select("product_id").distinct()
     listed = t.products.select("product_id", "product_name", "category_id", "launch_date").join(
         t.categories.select("category_id", "category_name"), "category_id", "inner"
     )

@@ -145,7 +145,7 @@ def region_quarter_revenue(spark: SparkSession, source: "str | Tables") -> DataF
     regions = t.customers.select("customer_id", "region")
     joined = per_customer.join(regions, "customer_id", "inner")
     return joined.groupBy("region", "year_quarter").agg(
-        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders")
+        F.sum("revenue").cast("decimal(31,2)").alias("revenue"), F.sum("orders").alias("orders")
     )
 
 
@@ -237,7 +237,7 @@ def category_monthly_revenue(spark: SparkSession, source: "str | Tables") -> Dat
     joined = per_product.join(cats, "product_id", "inner")
     totals = joined.groupBy("category_id", "month").agg(
         F.sum("units").alias("units_sold"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
     # Names are attached after the aggregate (one row per category and month).
@@ -386,7 +386,7 @@ def store_region_mismatch_sales(spark: SparkSession, source: "str | Tables") ->
     customers = t.customers.select("customer_id", F.col("region").alias("customer_region"))
     joined = pairs.join(stores, "store_id", "inner").join(customers, "customer_id", "inner")
     return joined.groupBy("store_region", "customer_region").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+        F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(31,2)").alias("revenue")
     )
 
 

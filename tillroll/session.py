@@ -72,6 +72,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def default_target(spark: SparkSession, job: str, source: object) -> str:
-    """Stable default output folder of a job for one input folder."""
+    """Stable default output folder of a job for one input folder.
+
+    Bundles of DataFrames have no name to tell them apart, so jobs over a
+    bundle need a ``target``.
+    """
+    if not isinstance(source, str):
+        raise ValueError(f"{job}: pass a target folder when the source is a bundle of tables")
     tag = hashlib.sha1(str(source).encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{tag}"

@@ -21,8 +21,10 @@ def read_csv(spark: SparkSession, path: "str | list[str]", schema: T.StructType
     """Read headered, comma-separated files with the declared schema.
 
     An empty field is null. The header must name the schema's columns; a
-    row with a wrong field count or an unparsable value fails the read.
+    row with a wrong field count or an unparsable value fails the read,
+    whichever columns are used: the session stops pruning CSV columns.
     """
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -37,8 +39,16 @@ def read_json(spark: SparkSession, path: "str | list[str]", schema: T.StructType
     """Read files that each hold one JSON array of flat objects.
 
     Timestamps are zone-less ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text. A file
-    that is not a valid JSON array fails the read.
+    that is not a valid JSON array fails the read. Spark's reader would take
+    a file with a single object as one row, so the first mark of every file is
+    looked at beforehand.
     """
+    text = spark.read.text(path).select(F.ltrim("value").alias("value"), "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    place = F.struct("file_block_start", "at")
+    firsts = text.where("value != ''").groupBy("file_path").agg(F.min_by(F.left("value", F.lit(1)), place).alias("mark"))
+    wrong = firsts.where("mark != '['").first()
+    if wrong:
+        raise ValueError(f"not a JSON array: {wrong['file_path']}")
     return (
         spark.read.schema(schema)
         .option("multiLine", True)

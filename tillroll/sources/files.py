@@ -22,9 +22,11 @@ def read_csv(spark: SparkSession, path: "str | list[str]", schema: T.StructType
 
     An empty field is null. The header must name the schema's columns; a
     row with a wrong field count or an unparsable value fails the read,
-    whichever columns are used: the session stops pruning CSV columns.
+    whichever columns are used.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+    # True of every row, but it needs every column, so Spark can't leave out
+    # one that holds a bad value.
+    every_column = F.xxhash64(*schema.fieldNames()).bitwiseAND(F.lit(1)) < 2
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -32,6 +34,7 @@ def read_csv(spark: SparkSession, path: "str | list[str]", schema: T.StructType
         .option("mode", "FAILFAST")
         .option("nullValue", "")
         .csv(path)
+        .where(every_column)
     )
 
 

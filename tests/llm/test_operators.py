@@ -67,11 +67,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in left if r.doc_id is not None) == sorted(i for i in expected if expected[i] == i)
 
 
-def test_lines_match_a_count_of_holders(spark):
+@pytest.mark.parametrize("most_shared", [0, lines.MOST_SHARED])
+def test_lines_match_a_count_of_holders(spark, most_shared):
     shared = "This line is long enough to be counted as a repeat. "
     texts = [(i, f"own {i}\n  {shared.upper() if i % 2 else shared}\nshort\r\n") for i in range(6)]
     texts += [(10 + i, "A second long line that only four documents hold, exactly.") for i in range(4)] + [(20, None), (21, ""), (None, shared), (5, texts[5][1])]
-    found = lines.drop_repeated_lines(documents(spark, texts)).collect()
+    found = lines.drop_repeated_lines(documents(spark, texts), most_shared=most_shared).collect()
     kept = {(r.doc_id, r.text): (r.n_lines, r.n_dropped) for r in found}
     assert len(found) == len(texts)
     for i in range(5):

@@ -5,6 +5,10 @@ and a filter of lines seen twice. A second pass looks every line up in the
 twice-seen filter, and only the suspected repeats are shuffled. There they are
 counted exactly, and the document that keeps the line is chosen. A false
 suspicion costs a shuffled row and never changes a result.
+
+The texts themselves stay where they are read: each task gets the confirmed
+repeats and drops them. Only when there are too many to hand out are the texts
+joined with what each of them has to drop.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ MIN_BITS, MAX_BITS = 1 << 16, 1 << 29
 PROBES = 3
 #: Bytes of a filter that travel in one row.
 SEGMENT = 1 << 16
+#: Most confirmed repeats that every task gets, at 24 bytes each. Beyond it the
+#: texts are joined with their own, and the result is the same.
+MOST_SHARED = 1 << 20
 
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -112,8 +119,9 @@ def _suspects(size: int, least_length: int, shared):
     return run
 
 
-def repeated_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """``(doc_id, gone)``: digests of the lines each document has to drop."""
+def repeated_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_length: int = LEAST_LENGTH) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, key)`` of all suspected lines, and ``(key, keeper)`` of the
+    confirmed repeats: a line's digest and the document that keeps it."""
     spark = documents.sparkSession
     scratch = Scratch(spark)
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
@@ -128,16 +136,44 @@ def repeated_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS,
 
     suspects = scratch.keep(source.mapInArrow(_suspects(size, least_length, shared), "doc_id long, key binary"))
     holders = suspects.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
-    repeats = scratch.keep(holders.where(F.col("n") >= least_documents).select("key", "keeper"))
-    gone = suspects.join(repeats, "key").where("doc_id < keeper")
-    return scratch.keep(gone.groupBy("doc_id").agg(F.collect_set("key").alias("gone")))
+    return suspects, scratch.keep(holders.where(F.col("n") >= least_documents).select("key", "keeper"))
+
+
+def _gone_by_lookup(repeats: DataFrame, least_length: int) -> Column:
+    """Digests that a document has to drop, looked up where its text is read."""
+    rows = repeats.orderBy("key").toArrow()
+    keys = b"".join(rows.column("key").to_pylist())
+    shared = repeats.sparkSession.sparkContext.broadcast((keys, rows.column("keeper").to_numpy()))
+
+    @F.arrow_udf("array<string>")
+    def gone(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        known, keepers = np.frombuffer(shared.value[0], "S16"), shared.value[1]
+        found = []
+        for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()):
+            own = [hashlib.md5(key).digest() for key in line_keys(text, least_length)] if doc_id is not None and len(known) else []
+            digests = np.array(own, "S16")
+            at = np.minimum(np.searchsorted(known, digests), len(known) - 1)
+            dropped = np.flatnonzero((known[at] == digests) & (keepers[at] > doc_id)) if own else []
+            found.append([own[i].hex() for i in dropped] or None)
+        return pa.array(found, pa.list_(pa.string()))
+
+    return gone(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _gone_by_join(documents: DataFrame, suspects: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``documents`` joined with the digests that each has to drop."""
+    pairs = suspects.join(repeats, "key").where("doc_id < keeper")
+    gone = pairs.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set(F.lower(F.hex("key"))).alias("__gone"))
+    return documents.join(gone, documents["doc_id"].cast("long") == gone["__id"], "left")
 
 
 def _digest(line: Column) -> Column:
     return F.md5(F.encode(F.translate(F.btrim(line, F.lit(SPACE)), UPPER, LOWER), "UTF-8"))
 
 
-def drop_repeated_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_length: int = LEAST_LENGTH) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_length: int = LEAST_LENGTH, most_shared: int = MOST_SHARED
+) -> DataFrame:
     """``documents`` with repeated lines dropped from ``text``.
 
     Texts are split at ``\\n``. A line's key is the line without ASCII white
@@ -150,8 +186,11 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = LEAST_DOCUM
     doc_id count as one document. Rows without a doc_id hold no line for the
     count and keep theirs. An empty table gives an empty result.
     """
-    gone = repeated_lines(documents, least_documents, least_length).select(F.col("doc_id").alias("__id"), F.transform("gone", lambda x: F.lower(F.hex(x))).alias("__gone"))
-    joined = documents.join(gone, documents["doc_id"].cast("long") == gone["__id"], "left")
+    suspects, repeats = repeated_lines(documents, least_documents, least_length)
+    if repeats.count() <= most_shared:
+        joined = documents.withColumn("__gone", _gone_by_lookup(repeats, least_length))
+    else:
+        joined = _gone_by_join(documents, suspects, repeats)
     lines = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n", -1)
     joined = joined.withColumn("__lines", lines)
     kept = F.filter("__lines", lambda x: ~F.array_contains("__gone", _digest(x)))

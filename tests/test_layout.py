@@ -28,6 +28,12 @@ def test_layouts_keep_rows_and_lookups(spark, odd_dir, scratch_dir):
         rows_of_spark(layout.orders_in_range_on_copy(by_day, "2024-10-01 00:00:00", "2024-12-31 00:00:00")),
         rows_of_spark(lookups.orders_in_range(spark, t)),
     )
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    found = layout.orders_in_range_on_copy(by_day, "2024-10-01 00:00:00", "2024-12-31 00:00:00")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "Exchange" not in plan
+    assert "EqualTo(order_status,Completed)" in plan
     by_store = layout.layout_store_date(spark, t, os.path.join(scratch_dir, "store"))
     assert_same_rows(rows_of_spark(by_store), rows_of_duck(con, CURRENT_WITH_DAY_SQL))
     assert_same_rows(

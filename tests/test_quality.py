@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.builders import build
 from tests.oracle import assert_matches_sql
 from tillroll.plans import customers, quality
 
@@ -48,3 +49,13 @@ def test_schema_profile_describes_every_column(spark, odd_dir):
         assert n == pq.ParquetFile(f"{odd_dir}/{table}.parquet").metadata.num_rows
     nulls = pq.read_table(f"{odd_dir}/customers.parquet").column("region").null_count
     assert by_key[("customers", "region")].null_count == nulls
+
+
+def test_schema_profile_shows_the_stored_files(spark, scratch_dir):
+    for name, table in build(spark).items():
+        if name == "stores":
+            table = table.selectExpr("store_name", "int(store_id) AS store_id", "city", "state", "region", "1 AS floors")
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = quality.schema_profile(spark, scratch_dir).where("table_name = 'stores'").orderBy("position").collect()
+    assert [(r.column_name, r.data_type) for r in rows[:2]] == [("store_name", "string"), ("store_id", "int")]
+    assert (rows[5].column_name, rows[5].nullable, rows[5].key_role, rows[5].null_count) == ("floors", True, None, 0)

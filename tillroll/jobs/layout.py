@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import email_key
+from tillroll.functions.text import canonical_status, email_key
 from tillroll.jobs.storage import union_all
 from tillroll.operators.orders import ORDER_COLUMNS, current_orders
 from tillroll.plans import lookups
@@ -153,16 +153,25 @@ def _instant(value: "str | dt.datetime") -> dt.datetime:
     return dt.datetime.fromisoformat(value) if isinstance(value, str) else value
 
 
+def _placed(start: dt.datetime, end: "dt.datetime | None" = None) -> Column:
+    """``start <= order_date <= end``, on wall-clock values."""
+    since = F.col("order_date") >= F.lit(start).cast("timestamp_ntz")
+    return since if end is None else since & (F.col("order_date") <= F.lit(end).cast("timestamp_ntz"))
+
+
 def orders_in_range_on_copy(copy: DataFrame, start, end, status: str = "Completed") -> DataFrame:
-    """``orders_in_range`` on the date/status copy; the extra ``order_day``
-    filter lets the scan skip files by their stored date bounds."""
+    """``orders_in_range`` on the date/status copy, which holds one row per
+    order; all filters reach the scan, and the one on ``order_day`` lets it
+    skip files by their stored bounds."""
     s, e = _instant(start), _instant(end)
-    narrowed = copy.where(F.col("order_day").between(F.lit(s.date()), F.lit(e.date())))
-    return lookups.orders_in_range_of(narrowed.select(*ORDER_COLUMNS), s, e, status)
+    days = F.col("order_day").between(F.lit(s.date()), F.lit(e.date()))
+    wanted = F.col("order_status") == canonical_status(F.lit(status))
+    return copy.where(days & wanted & _placed(s, e)).select("order_id", "customer_id", "order_date", "order_status")
 
 
 def customer_history_on_copy(copy: DataFrame, customer_id: int, since) -> DataFrame:
-    return lookups.customer_order_history_of(copy.select(*ORDER_COLUMNS), customer_id, since)
+    mine = copy.where((F.col("customer_id") == F.lit(customer_id)) & _placed(_instant(since)))
+    return mine.select("order_id", "order_date", "order_status").orderBy(F.desc("order_date"), F.asc("order_id"))
 
 
 def customer_by_email_on_copy(copy: DataFrame, email: str) -> DataFrame:
@@ -170,9 +179,8 @@ def customer_by_email_on_copy(copy: DataFrame, email: str) -> DataFrame:
 
 
 def store_orders_on_copy(copy: DataFrame, store_id: int, start, end) -> DataFrame:
-    s, e = _instant(start), _instant(end)
-    narrowed = copy.where(F.col("order_day").between(F.lit(s.date()), F.lit(e.date())))
-    return lookups.store_orders_in_range_of(narrowed.select(*ORDER_COLUMNS), store_id, s, e)
+    mine = copy.where((F.col("store_id") == F.lit(store_id)) & _placed(_instant(start), _instant(end)))
+    return mine.select("order_id", "order_date", "order_status")
 
 
 # --- scan report -----------------------------------------------------------

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import weekday_name
 from tillroll.jobs.storage import frozen
+from tillroll.operators.joins import skew_aware_join
 from tillroll.operators.orders import completed_orders, order_lines
 from tillroll.plans.rfm import metrics_of
 from tillroll.plans.trends import _month_text
@@ -70,12 +71,18 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def _member_means(assigned: DataFrame, centers: list[list[float]]) -> list[list[float]]:
-    """Mean of each cluster's members; a cluster without members stays put."""
-    # k rows of 3 numbers: the only data brought to the driver.
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
+def _member_means(
+    features: DataFrame, before: list[list[float]], centers: list[list[float]]
+) -> tuple[int, list[list[float]]]:
+    """Customers nearer to another centre than ``before``, and the mean of each
+    centre's members; a centre without members stays put."""
+    assigned = features.withColumn("cluster", _nearest(centers)).withColumn("before", _nearest(before))
+    # k rows of 4 numbers: the only data brought to the driver.
+    rows = assigned.groupBy("cluster").agg(
+        F.count_if(F.col("before") != F.col("cluster")).alias("moved"), *[F.avg(c).alias(c) for c in FEATURES]
+    ).collect()
     means = {r.cluster: [r[c] for c in FEATURES] for r in rows}
-    return [means.get(i, center) for i, center in enumerate(centers)]
+    return sum(r.moved for r in rows), [means.get(i, center) for i, center in enumerate(centers)]
 
 
 def rfm_kmeans_clusters(
@@ -94,20 +101,17 @@ def rfm_kmeans_clusters(
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = frozen(features.withColumn("cluster", _nearest(centers)))
+    _, means = _member_means(features, centers, centers)
     for _ in range(max_refinements):
-        centers = _member_means(assigned, centers)
-        moved = assigned.withColumn("_next", _nearest(centers))
-        moved = frozen(moved)
-        if moved.where(F.col("_next") != F.col("cluster")).limit(1).count() == 0:
-            assigned = moved.drop("_next")
+        before, centers = centers, means
+        moved, means = _member_means(features, before, centers)
+        if not moved:
             break
-        assigned = moved.withColumn("cluster", F.col("_next")).drop("_next")
     else:
         raise RuntimeError(f"customers still move after {max_refinements} steps; raise max_refinements")
-    centers = _member_means(assigned, centers)
+    assigned = features.withColumn("cluster", _nearest(centers))
     distance = F.lit(0.0)
-    for i, center in enumerate(centers):
+    for i, center in enumerate(means):
         distance = F.when(F.col("cluster") == i, F.sqrt(_squared_distance(center))).otherwise(distance)
     return assigned.select("customer_id", F.col("cluster").cast("int").alias("cluster"), distance.alias("distance"))
 
@@ -117,7 +121,7 @@ def rfm_kmeans_clusters(
 
 def order_features(t: Tables) -> DataFrame:
     """One row per current order with lines: what is known when it is placed
-    (basket size, value, discount, categories, payment, store region, time)
+    (basket size, value, discount, categories, payment, regions of store and customer, time)
     and its outcome (returned, kept or cancelled)."""
     lines = order_lines(
         t.shop_orders,
@@ -136,7 +140,9 @@ def order_features(t: Tables) -> DataFrame:
         F.count_distinct("category_id").cast("double").alias("categories"),
     )
     regions = t.stores.select("store_id", F.col("region").alias("store_region"))
-    return basket.join(regions, "store_id", "left").select(
+    homes = t.customers.groupBy("customer_id").agg(F.max("region").alias("customer_region"))
+    placed = skew_aware_join(basket.join(regions, "store_id", "left"), homes, "customer_id", detect_from=t.shop_orders)
+    return placed.select(
         "order_id",
         "customer_id",
         "store_id",
@@ -144,6 +150,7 @@ def order_features(t: Tables) -> DataFrame:
         "order_status",
         F.coalesce("payment_method", F.lit("unknown")).alias("payment_method"),
         F.coalesce("store_region", F.lit("unknown")).alias("store_region"),
+        F.coalesce("customer_region", F.lit("unknown")).alias("customer_region"),
         weekday_name("order_date").alias("weekday"),
         F.hour("order_date").cast("double").alias("hour"),
         F.log1p("value").alias("log_value"),
@@ -172,7 +179,7 @@ def return_risk_model(spark: SparkSession, source: "str | Tables", holdout_month
     cutoff = F.add_months(F.trunc(F.to_date(anchor), "month"), 1 - holdout_months).cast("timestamp_ntz")
     train = data.where((F.col("order_date") < cutoff) & F.col("returned").isNotNull())
     new = data.where(F.col("order_date") >= cutoff)
-    categorical = ["payment_method", "store_region", "weekday"]
+    categorical = ["payment_method", "store_region", "customer_region", "weekday"]
     numeric = ["hour", "log_value", "units", "lines", "max_discount", "categories"]
     stages = [
         StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"),

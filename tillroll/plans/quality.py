@@ -21,7 +21,7 @@ from tillroll.functions.dates import MICROS_PER_DAY, micros_between, month_label
 from tillroll.functions.text import canonical_status, email_key
 from tillroll.plans.common_sql import ratio_sql
 from tillroll.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TEXT_LIMITS, key_role, required_columns
-from tillroll.sources.tables import Tables, as_tables
+from tillroll.sources.tables import Tables, as_tables, table_path
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -142,14 +142,16 @@ _PROFILE_SCHEMA = T.StructType(
 
 def schema_profile(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Each column's stored type, declared nullability, key role, and the
-    table's row count and the column's null count."""
-    t = as_tables(spark, source)
+    table's row count and the column's null count.
+
+    Position and type are those of the stored files; columns that aren't
+    declared are listed as nullable."""
     frames = []
     for name in SCHEMAS:
-        df = t.get(name)
-        declared = {f.name: f for f in SCHEMAS[name].fields}
+        df = source.get(name) if isinstance(source, Tables) else spark.read.parquet(table_path(source, name))
+        declared = {f.name: f.nullable for f in SCHEMAS[name].fields}
         meta = [
-            (name, f.name, i + 1, f.dataType.simpleString(), declared[f.name].nullable, key_role(name, f.name))
+            (name, f.name, i + 1, f.dataType.simpleString(), declared.get(f.name, True), key_role(name, f.name))
             for i, f in enumerate(df.schema.fields)
         ]
         columns = [f.name for f in df.schema.fields]

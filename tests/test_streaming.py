@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import build, line, order
 from tests.oracle import assert_matches_sql
 from tillroll.jobs.feed import ORDER_FEED_MERGE_SQL
 from tillroll.plans.trends import MONTHLY_REVENUE_SQL
@@ -34,13 +35,47 @@ def test_streams_resume_after_stop(spark, odd_dir, scratch_dir):
     # First run stops when the landed files are processed.
     streams.order_dedup_stream(spark, landing, f"{scratch_dir}/cur", f"{scratch_dir}/ck1")
     streams.monthly_revenue_stream(spark, landing, items, f"{scratch_dir}/mon", f"{scratch_dir}/ck2")
-    streams.store_daily_orders_stream(spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/ck3")
+    open_days = streams.store_daily_orders_stream(spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/ck3")
+    # Days that may still get on-time rows aren't published yet.
+    assert open_days.agg(F.max("order_day")).first()[0] <= dt.date(2023, 9, 26)
+    streams.product_daily_units_stream(spark, landing, items, f"{scratch_dir}/units", f"{scratch_dir}/ck4")
     _land(spark, odd_dir, landing, middle, last)
     # Restarted queries resume from their checkpoints.
     current = streams.order_dedup_stream(spark, landing, f"{scratch_dir}/cur", f"{scratch_dir}/ck1")
     monthly = streams.monthly_revenue_stream(spark, landing, items, f"{scratch_dir}/mon", f"{scratch_dir}/ck2")
-    daily = streams.store_daily_orders_stream(spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/ck3")
+    daily = streams.store_daily_orders_stream(
+        spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/ck3", feed_ended=True
+    )
+    units = streams.product_daily_units_stream(spark, landing, items, f"{scratch_dir}/units", f"{scratch_dir}/ck4")
     assert_matches_sql(current, odd_dir, ORDER_FEED_MERGE_SQL)
     assert_matches_sql(monthly, odd_dir, MONTHLY_REVENUE_SQL)
     assert_matches_sql(daily, odd_dir, streams.STORE_DAILY_ORDERS_SQL)
     assert_matches_sql(streams.late_rows_of(spark, f"{scratch_dir}/daily"), odd_dir, streams.LATE_ROWS_SQL)
+    assert_matches_sql(units, odd_dir, streams.PRODUCT_DAILY_UNITS_SQL)
+
+
+def test_an_order_dated_ahead_closes_no_other_day(spark, scratch_dir):
+    # Made-up feed: the first file holds an order dated 2034; later files hold
+    # on-time orders of 2024 and second versions of both.
+    landing = f"{scratch_dir}/landing"
+
+    def land(*orders):
+        build(spark, shop_orders=orders).shop_orders.coalesce(1).write.mode("append").parquet(landing)
+
+    items = build(spark, order_items=[line(n, 1, 10, 2, "1.00") for n in (1, 2, 3)]).order_items
+
+    def run(**ended):
+        daily = streams.store_daily_orders_stream(spark, landing, f"{scratch_dir}/d", f"{scratch_dir}/ck1", **ended)
+        units = streams.product_daily_units_stream(spark, landing, items, f"{scratch_dir}/u", f"{scratch_dir}/ck2")
+        return {(r.order_day.isoformat(), r.orders) for r in daily.collect()}, {
+            (r.order_day.isoformat(), r.units) for r in units.collect()
+        }
+
+    land(order(1, 100, 1, "2034-01-01 10:00:00", loaded="2024-03-01 00:00:00"))
+    assert run() == (set(), {("2034-01-01", 2)})
+    land(order(2, 100, 1, "2024-03-02 10:00:00", loaded="2024-03-03 00:00:00"), order(1, 100, 1, "2034-01-01 10:00:00", loaded="2024-03-03 01:00:00"))
+    assert run() == (set(), {("2034-01-01", 2), ("2024-03-02", 2)})
+    land(order(3, 100, 1, "2024-03-05 10:00:00", loaded="2024-03-06 00:00:00"), order(2, 100, 1, "2024-03-02 10:00:00", loaded="2024-03-06 01:00:00"))
+    assert run()[0] == {("2024-03-02", 1)}
+    everything = {("2024-03-02", 1), ("2024-03-05", 1), ("2034-01-01", 1)}
+    assert run(feed_ended=True) == (everything, {(day, 2 * n) for day, n in everything})

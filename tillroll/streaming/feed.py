@@ -9,31 +9,33 @@ Exactly-once results come from idempotent writes inside ``foreachBatch``:
 
 - Upserts (current orders, monthly revenue) replace rows by key with the
   latest version, so replaying a micro-batch changes nothing.
-- Additive counts (daily orders per store, daily units per product) are
-  written per micro-batch into a partition named after the batch id, with
-  dynamic partition overwrite; a replayed batch overwrites its own partition
-  instead of adding to it. The final table sums the partitions.
-
-Distinct counting across micro-batches uses ``dropDuplicates`` with an
-event-time watermark on the order day, so the deduplication state of a day
-is dropped once rows for it can no longer be on time.
+- Counted orders and daily units per product are written per micro-batch into
+  a partition named after the batch id, with dynamic partition overwrite; a
+  replayed batch overwrites its own partition instead of adding to it.
+
+An order counts once however many micro-batches hold it: the daily jobs keep
+a table of counted orders, by order month, instead of state that a watermark
+on the order day would drop. An order dated far ahead so never closes the days
+before it. Days close by ``loaded_at``, the order in which rows arrive.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import MICROS_PER_HOUR, micros_between
+from tillroll.functions.dates import MICROS_PER_HOUR, micros_between, month_label
 from tillroll.jobs.feed import apply_feed_batch, read_current_orders, refresh_monthly_table
-from tillroll.jobs.storage import read_if_exists
+from tillroll.jobs.storage import append_progress, frozen, read_if_exists, write_parquet
 from tillroll.operators.orders import ORDER_COLUMNS
 from tillroll.schema import SHOP_ORDERS
 
 # A day is closed this long after it starts (its end plus three days).
 CLOSE_AFTER = "4 days"
+DAILY_ORDERS = "store_id bigint, order_day date, orders bigint"
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -53,16 +55,13 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def with_order_day(rows: DataFrame) -> DataFrame:
-    """Add the order day (as a date and as its midnight) and the on-time flag:
-    a row is on time when it was loaded before its day closed."""
+    """Add the order day, its month and the on-time flag: a row is on time
+    when it was loaded before its day closed."""
     day_start = F.to_date("order_date").cast("timestamp_ntz")
     close = day_start + F.expr(f"INTERVAL {CLOSE_AFTER}")
-    # Watermarks need a zoned timestamp; the on-time rule itself is decided
-    # on the stored wall-clock values above, so it never depends on the zone.
     return (
         rows.withColumn("order_day", F.to_date("order_date"))
-        .withColumn("day_start", day_start.cast("timestamp"))
-        .withColumn("loaded_ts", F.col("loaded_at").cast("timestamp"))
+        .withColumn("order_month", month_label("order_date"))
         .withColumn("on_time", F.col("loaded_at") < close)
     )
 
@@ -116,38 +115,68 @@ def monthly_revenue_stream(
 # --- daily orders per store, with late rows aside ---------------------------
 
 
-def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(table)
-    )
+def _write_batch_partition(df: DataFrame, table: str, batch_id: int, by_month: bool = False) -> None:
+    folders = ["order_month", "batch"] if by_month else ["batch"]
+    if by_month:
+        df = df.hint("rebalance", "order_month")  # few files a month, and several tasks for a busy one
+    write_parquet(df.withColumn("batch", F.lit(batch_id)), table, folders, keep_others=True)
+
 
+def _publish_days(spark: SparkSession, target: str, since: dt.date, until: "dt.date | None" = None) -> None:
+    """Write the counts of the days up to ``until``, from the month of ``since`` on."""
+    counted = read_if_exists(spark, f"{target}/counted")
+    if counted is None:
+        return
+    days = counted.where(F.col("order_month") >= since.isoformat()[:7])
+    if until is not None:
+        days = days.where(F.col("order_day") <= F.lit(until))
+    daily = days.groupBy("order_month", "store_id", "order_day").agg(F.count_distinct("order_id").alias("orders"))
+    write_parquet(daily.hint("rebalance", "order_month"), f"{target}/daily", ["order_month"], keep_others=True)
 
-def store_daily_orders_stream(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+
+def store_daily_orders_stream(
+    spark: SparkSession, landing: str, target: str, checkpoint: str, *, feed_ended: bool = False
+) -> DataFrame:
     """Count distinct orders per store and order day from on-time rows;
     write late rows (loaded after their day closed) to ``<target>/late``.
 
-    Returns the daily counts; :func:`late_rows_of` reads the late table.
+    A day is published once a row loaded after its close has arrived. With
+    ``feed_ended``, the days still open are published too. Returns the
+    published counts; :func:`late_rows_of` reads the late table.
     """
     rows = with_order_day(read_feed_stream(spark, landing))
-    counted = (
-        rows.where("on_time")
-        .withWatermark("day_start", CLOSE_AFTER)
-        .dropDuplicates(["store_id", "day_start", "order_id"])
-    )
-    daily = f"{target}/daily"
-
-    def handle_counts(batch: DataFrame, batch_id: int) -> None:
-        new_orders = batch.groupBy("store_id", "order_day").agg(F.count(F.lit(1)).alias("orders"))
-        _write_batch_partition(new_orders, daily, batch_id)
+    closings = f"{target}/closings"
 
-    run_to_end(counted, handle_counts, f"{checkpoint}/daily")
+    def closed_before(batch_id: "int | None" = None) -> dt.date:
+        """Last day closed by the micro-batches before this one."""
+        log = read_if_exists(spark, closings)
+        if log is not None and batch_id is not None:
+            log = log.where(F.col("batch") < batch_id)
+        return (log.agg(F.max("closed")).first()[0] if log is not None else None) or dt.date(1, 1, 1)
 
-    late = rows.where(~F.col("on_time")).withWatermark("loaded_ts", "1 hour").dropDuplicates(
-        ["order_id", "loaded_ts", "loaded_at", "customer_id", "store_id", "order_date", "payment_method", "order_status"]
+    def handle_counts(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        on_time = batch.where("on_time")
+        keys = on_time.select("order_month", "store_id", "order_day", "order_id").distinct()
+        _write_batch_partition(keys, f"{target}/counted", batch_id, by_month=True)
+        closed = batch.agg(F.to_date(F.max("loaded_at") - F.expr(f"INTERVAL {CLOSE_AFTER}"))).first()[0]
+        earliest = on_time.agg(F.min("order_day")).first()[0]
+        batch.unpersist()
+        if closed is not None:
+            before = closed_before(batch_id)
+            # Rows that arrive out of order may belong to days already published.
+            _publish_days(spark, target, min(before, earliest or before), max(before, closed))
+            append_progress(spark, closings, [(batch_id, closed)], "batch bigint, closed date")
+
+    run_to_end(rows, handle_counts, f"{checkpoint}/daily")
+    if feed_ended:
+        _publish_days(spark, target, closed_before())
+
+    late = (
+        rows.where(~F.col("on_time"))
+        .withColumn("loaded_ts", F.col("loaded_at").cast("timestamp"))  # watermarks need a zoned timestamp
+        .withWatermark("loaded_ts", "1 hour")
+        .dropDuplicates(["loaded_ts", *ORDER_COLUMNS])
     )
     late_table = f"{target}/late"
 
@@ -169,10 +198,10 @@ def store_daily_orders_stream(spark: SparkSession, landing: str, target: str, ch
 
 
 def daily_orders_of(spark: SparkSession, target: str) -> DataFrame:
-    parts = read_if_exists(spark, f"{target}/daily")
-    if parts is None:
-        return spark.createDataFrame([], "store_id bigint, order_day date, orders bigint")
-    return parts.groupBy("store_id", "order_day").agg(F.sum("orders").cast("long").alias("orders"))
+    daily = read_if_exists(spark, f"{target}/daily")
+    if daily is None:
+        return spark.createDataFrame([], DAILY_ORDERS)
+    return daily.select("store_id", "order_day", "orders")
 
 
 def late_rows_of(spark: SparkSession, target: str) -> DataFrame:
@@ -196,35 +225,37 @@ def product_daily_units_stream(
     arrival when that arrival is on time.
 
     An order's first arrival is on time exactly when any of its rows is (the
-    first is the earliest), so the stream keeps one on-time row per order.
+    first is the earliest), so each order counts in the first micro-batch that
+    holds an on-time row of it.
     """
     rows = with_order_day(read_feed_stream(spark, landing))
-    firsts = (
-        rows.where("on_time")
-        .withWatermark("day_start", CLOSE_AFTER)
-        .dropDuplicates(["order_id", "day_start"])
-        .select("order_id", "order_day")
-    )
     lines = order_items.select("order_id", "order_item_id", "product_id", "quantity")
-    table = f"{target}/units"
+    table, counted = f"{target}/units", f"{target}/counted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        low, high = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        firsts = batch.where("on_time").select("order_id", "order_day", "order_month").distinct()
+        earlier = read_if_exists(spark, counted)
+        if earlier is not None:
+            batch.persist()
+            months = [r[0] for r in firsts.select("order_month").distinct().collect()]
+            known = earlier.where((F.col("batch") < batch_id) & F.col("order_month").isin(months))
+            firsts = firsts.join(known.select("order_id"), "order_id", "left_anti")
+        firsts = frozen(firsts)
+        batch.unpersist()
+        low, high = firsts.agg(F.min("order_id"), F.max("order_id")).first()
         if low is None:
-            batch.unpersist()
             return
+        _write_batch_partition(firsts, counted, batch_id, by_month=True)
         # The id range of the batch reaches the Parquet scan, so row groups
         # of lines outside it are skipped on their min/max statistics.
         scoped = lines.where(F.col("order_id").between(F.lit(low), F.lit(high)))
-        joined = scoped.join(batch, "order_id", "inner").dropDuplicates(["order_id", "order_item_id"])
+        joined = scoped.join(firsts, "order_id", "inner").dropDuplicates(["order_id", "order_item_id"])
         units = joined.groupBy("order_day", "product_id").agg(
             F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("lines")
         )
         _write_batch_partition(units, table, batch_id)
-        batch.unpersist()
 
-    run_to_end(firsts, handle, checkpoint)
+    run_to_end(rows, handle, checkpoint)
     parts = read_if_exists(spark, table)
     if parts is None:
         return spark.createDataFrame([], "order_day date, product_id bigint, units bigint, lines bigint")

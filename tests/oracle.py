@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import duckdb
 
-TABLES = ("categories", "products", "stores", "customers", "shop_orders", "order_items")
+TABLES = ("categories", "products", "stores", "customers", "shop_orders", "order_items", "price_changes", "campaigns")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -19,15 +19,19 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+#: Holds any decimal(38) value without rounding.
+_WIDE = Context(prec=50)
+
+
 def _norm(value):
     if value is None:
         return None
     if isinstance(value, bool):
         return value
-    if isinstance(value, Decimal):
-        return ("n", float(value))
-    if isinstance(value, (int, float)):
-        return ("n", float(value))
+    if isinstance(value, (int, Decimal)):
+        return ("exact", Decimal(value).normalize(_WIDE))
+    if isinstance(value, float):
+        return ("n", value)
     if isinstance(value, dt.datetime):
         return ("t", value.replace(tzinfo=None))
     if isinstance(value, (list, tuple)):
@@ -39,8 +43,9 @@ def _close(a, b, rel: float) -> bool:
     if a == b:
         return True
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
-        if a and a[0] == "n" and b[0] == "n" and len(a) == 2:
-            x, y = a[1], b[1]
+        # Whole numbers and money must be equal; only floats may be off by a little.
+        if len(a) == 2 and "n" in (a[0], b[0]) and {a[0], b[0]} <= {"n", "exact"}:
+            x, y = float(a[1]), float(b[1])
             return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
         return all(_close(x, y, rel) for x, y in zip(a, b))
     return False

@@ -241,7 +241,8 @@ def quarantine_bad_rows(spark: SparkSession, source: "str | Tables", target: "st
     return stored
 
 
-def _standard_reports() -> dict[str, Callable[[SparkSession, Tables], DataFrame]]:
+def standard_reports() -> dict[str, Callable[[SparkSession, Tables], DataFrame]]:
+    """The reports that are published together, by name."""
     from tillroll.plans import products, rfm, trends
 
     return {
@@ -271,7 +272,7 @@ def analytics_refresh(spark: SparkSession, source: "str | Tables", target: "str
     """
     t = as_tables(spark, source)
     target = target or default_target(spark, "analytics_refresh", source)
-    reports = _standard_reports()
+    reports = standard_reports()
     for name, report in reports.items():
         write_parquet(report(spark, t), f"{target}/_staging/{name}")
     for name in reports:

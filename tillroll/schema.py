@@ -88,6 +88,30 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_items": ORDER_ITEMS,
 }
 
+# Tables kept by the marketing and pricing teams. Only the reports that need them
+# read them; the load and quality jobs cover the six above.
+REFERENCE_SCHEMAS: dict[str, T.StructType] = {
+    "price_changes": T.StructType(
+        [
+            T.StructField("price_change_id", T.LongType(), False),
+            T.StructField("product_id", T.LongType(), False),
+            T.StructField("valid_from", T.DateType(), False),
+            T.StructField("list_price", MONEY, False),
+            T.StructField("unit_cost", MONEY, False),
+        ]
+    ),
+    "campaigns": T.StructType(
+        [
+            T.StructField("campaign_id", T.LongType(), False),
+            T.StructField("campaign_name", T.StringType(), False),
+            T.StructField("category_id", T.LongType(), True),
+            T.StructField("store_id", T.LongType(), True),
+            T.StructField("starts_on", T.DateType(), False),
+            T.StructField("ends_on", T.DateType(), False),
+        ]
+    ),
+}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 # Primary key column of each table (its first column).

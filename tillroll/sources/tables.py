@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schema import SCHEMAS
+from tillroll.schema import REFERENCE_SCHEMAS, SCHEMAS
 
 
 def table_path(folder: str, table: str) -> str:
@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The six raw tables as lazy DataFrames."""
+    """The six raw tables as lazy DataFrames, with the reference tables that
+    some reports need."""
 
     categories: DataFrame
     products: DataFrame
@@ -33,6 +34,8 @@ class Tables:
     customers: DataFrame
     shop_orders: DataFrame
     order_items: DataFrame
+    price_changes: "DataFrame | None" = None
+    campaigns: "DataFrame | None" = None
 
     @property
     def spark(self) -> SparkSession:
@@ -45,9 +48,7 @@ class Tables:
         return [(name, self.get(name)) for name in SCHEMAS]
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        values = {name: self.get(name) for name in SCHEMAS}
-        values.update(frames)
-        return Tables(**values)
+        return replace(self, **frames)
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
@@ -62,6 +63,15 @@ def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     return load_tables(spark, source)
 
 
+def reference_table(spark: SparkSession, source: "str | Tables", name: str) -> DataFrame:
+    """``price_changes`` or ``campaigns`` of a folder or a bundle."""
+    if not isinstance(source, Tables):
+        return spark.read.schema(REFERENCE_SCHEMAS[name]).parquet(table_path(source, name))
+    if source.get(name) is None:
+        raise ValueError(f"the bundle of tables lacks {name}")
+    return source.get(name)
+
+
 def table_scan(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Read chosen columns of the stored order feed as they are: every row
     and version, raw status spelling kept. Only these columns are read."""

@@ -51,13 +51,13 @@ def test_refresh_keeps_published_folders_when_a_report_fails(spark, odd_dir, scr
     target = os.path.join(scratch_dir, "reports")
     load.analytics_refresh(spark, odd_dir, target)
     before = sorted(rows_of_spark(spark.read.parquet(f"{target}/monthly_revenue")))
-    reports = load._standard_reports()
+    reports = load.standard_reports()
 
     def broken(spark, source):
         raise RuntimeError("report failed")
 
     reports["database_overview"] = broken
-    monkeypatch.setattr(load, "_standard_reports", lambda: reports)
+    monkeypatch.setattr(load, "standard_reports", lambda: reports)
     with pytest.raises(RuntimeError):
         load.analytics_refresh(spark, odd_dir, target)
     assert sorted(rows_of_spark(spark.read.parquet(f"{target}/monthly_revenue"))) == before

@@ -166,6 +166,21 @@ def test_replies_follow_quotes(spark):
     assert found[1, 4] == (None, 4, 0, "") and found[2, 0] == (None, 0, 0, "Who said this?") and found[None, 0] == (None, 0, 0, "")
 
 
+def test_repeated_lines_do_not_hide_the_quoted_message(spark):
+    # Made-up messages.
+    sign = "With the very best regards from the whole team"
+    rows = [
+        (1, 0, f"Is it done?\n{sign}"), (1, 1, "No idea."), (1, 2, f"No.\n{sign}"),
+        (1, 3, f"> No.\n> {sign}\nWhy not?"),
+        (1, 4, f"No.\n{sign}"), (1, 5, f"> No.\n> {sign}\nStill?"),
+        (2, 0, f"Yes.\nSee below.\n{sign}"), (2, 1, f"Hello.\n{sign}"), (2, 2, f"> See below.\n> {sign}\nWhere?"),
+        (3, 0, "Good morning\nMany thanks\nOne"), (3, 1, "Good morning\nTwo"), (3, 2, "Many thanks\nThree"), (3, 3, "> Good morning\n> Many thanks\nWelcome."),
+    ]
+    found = {(r.conv_id, r.turn): (r.reply_to, r.thread, r.depth) for r in quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("a"))).collect()}
+    assert found[1, 3] == (2, 2, 1) and found[1, 5] == (4, 4, 1)
+    assert found[2, 2] == (0, 0, 1) and found[3, 3] == (0, 0, 1)
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"), ("com", "/de/", "block"), ("com", "/de/", "allow")]
     urls = ["http://EXAMPLE.org/es/1?x", "https://a.example.org/es/ok/2", "http://example.org", "http://notexample.org/es/", "http://x.com/de/#a", "http://com/de", "no url", None, "http://org.com/es/", "http://a.example.org/es/ok/2"]

@@ -1,19 +1,22 @@
 """Conversations in reply order, rebuilt from quoted passages.
 
 Messages quote earlier ones in lines that begin with ``>``, one for each level.
-The lines a message wrote itself are indexed by a hash of their normalised
-text; its quoted lines are looked up there. The message it quotes most, at the
-shallowest level found, is the one it answers.
+What a message wrote itself is indexed by hashes of its normalised text, as a
+whole and line by line; what it quotes is looked up there. A text quoted whole
+names the message it answers. Of a text quoted in part, lines that only one
+message wrote decide before greetings and signatures that repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import Scratch
 
 MARKS = r"^(?:[ \t]*>)+"
+#: What a quote is matched by, the surest first.
+WHOLE, SINGLE, REPEATED = 0, 1, 2
 
 
 def _level(line: Column) -> Column:
@@ -35,23 +38,45 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ``text``. Ordered by ``thread``, ``depth`` and ``turn``, every message
     comes after the one it answers.
 
-    A quoted line points to the earliest turn of its conversation that wrote
-    it, if that is an earlier turn. A null text is empty; a text of quotes
+    Only earlier turns of the conversation are answered, and the shallowest
+    level of quotes found there counts. If its lines together are the whole text
+    of earlier turns, the latest of these is answered. Else it is the turn with
+    the most text among the quoted lines that one earlier turn alone wrote, or,
+    if all were written by several, the latest turn that holds most of them.
+
+    A null text is empty; a text of quotes
     only comes back empty. Rows that repeat a conv_id and turn are one message
     and get the same links. Rows without a conv_id or turn link with nothing.
     An empty table gives an empty result.
     """
     scratch = Scratch(messages.sparkSession)
     source = messages.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lines = source.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(F.split("text", "\n", -1)).alias("line"))
-    lines = lines.select("conv_id", "turn", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("said")).where("said != ''")
-    lines = scratch.keep(lines.select("conv_id", "turn", "level", F.xxhash64("said").alias("passage"), F.length("said").alias("length")))
-
-    written = scratch.keep(lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin")))
-    quoted = lines.where("level > 0").join(written, ["conv_id", "passage"]).where("origin < turn")
-    votes = quoted.groupBy("conv_id", "turn", "level", "origin").agg(F.sum("length").alias("length"))
-    first = F.min_by("origin", F.struct("level", -F.col("length"), -F.col("origin")))
-    links = scratch.keep(votes.groupBy("conv_id", "turn").agg(first.alias("reply_to")))
+    lines = source.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    lines = lines.select("conv_id", "turn", "copy", "at", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("said")).where("said != ''")
+    lines = scratch.keep(lines.select("conv_id", "turn", "copy", "at", "level", F.xxhash64("said").alias("passage"), F.length("said").alias("length")))
+    texts = lines.groupBy("conv_id", "turn", "copy", "level").agg(F.array_sort(F.collect_set(F.struct("at", "passage"))).alias("parts"), F.sum("length").alias("length"))
+    passages = texts.select("conv_id", "turn", "level", F.xxhash64("parts.passage").alias("passage"), "length", F.lit(True).alias("whole")).union(
+        lines.select("conv_id", "turn", "level", "passage", "length", F.lit(False)))
+
+    # The first and the last earlier turn that wrote each quoted passage.
+    before = Window.partitionBy("conv_id", "whole", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    writer = F.when(F.col("level") == 0, F.col("turn"))
+    quoted = passages.select("*", F.min(writer).over(before).alias("first"), F.max(writer).over(before).alias("origin")).where("level > 0 and origin is not null")
+    kind = F.when(F.col("whole"), WHOLE).when(F.col("first") == F.col("origin"), SINGLE).otherwise(REPEATED)
+    quoted = scratch.keep(quoted.select("conv_id", "turn", "level", kind.alias("kind"), "passage", "length", "origin"))
+
+    most = F.min_by("origin", F.struct(-F.col("length"), -F.col("origin"))).alias("reply_to")
+    votes = quoted.groupBy("conv_id", "turn", "level", "kind", "origin").agg(F.sum("length").alias("length"))
+    choices = votes.groupBy("conv_id", "turn", "level", "kind").agg(most, F.count(F.lit(1)).alias("choices"))
+    best = scratch.keep(choices.groupBy("conv_id", "turn").agg(F.min(F.struct("level", "kind", "reply_to", "choices")).alias("best")).select("conv_id", "turn", "best.*"))
+
+    # Repeated lines last written by different turns: an earlier turn may hold
+    # more of them, so all their writers are compared.
+    unclear = (F.col("kind") == REPEATED) & (F.col("choices") > 1)
+    written = lines.where("level = 0").select("conv_id", "passage", F.col("turn").alias("origin")).distinct()
+    compared = quoted.drop("origin").join(best.where(unclear).select("conv_id", "turn", "level", "kind"), ["conv_id", "turn", "level", "kind"])
+    compared = compared.join(written, ["conv_id", "passage"]).where("origin < turn").groupBy("conv_id", "turn", "origin").agg(F.sum("length").alias("length"))
+    links = scratch.keep(best.where(~unclear).select("conv_id", "turn", "reply_to").union(compared.groupBy("conv_id", "turn").agg(most)))
 
     # Follow the replies to the start of the thread, twice as far each time.
     # Chains that have reached it are left alone.

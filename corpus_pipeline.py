@@ -2,7 +2,7 @@
 
 Toxic documents go, lines that repeat across documents stay in one of them, one
 document of each group of near duplicates stays, the sources are mixed to
-their target weights, and the mix is encoded.
+their target weights, and the mix is encoded and decoded again.
 
 Each stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before it kept and ``folder`` holds the Parquet tables. All but the last return
@@ -44,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return bpe.encode_texts(docs, queries.tokenizer_file(), decode=False).select("doc_id", "n_tokens", "ids")
+    """Token ids of every document of the mix, with a digest of the text
+    decoded from them."""
+    return bpe.encode_texts(docs, queries.tokenizer_file()).select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import bpe, lines, mixing, near_texts, near_vectors, quotes, top_k, toxicity, url_rules, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -229,6 +230,16 @@ def test_tokens_match_the_tokenizers_library(spark, tokenizer_file):
         assert row.decoded == own.decode(ids, skip_special_tokens=False)
 
 
+def test_pipeline_decodes_its_tokens(spark, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(tokenizer_file)
+    texts = [(1, "Épée and 😀 don't"), (2, None)]
+    for row in corpus_pipeline.encode(spark, documents(spark, texts), "").collect():
+        decoded = own.decode(np.frombuffer(row.ids, "<u4").tolist(), skip_special_tokens=False)
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
 def test_streamed_runs_equal_whole_runs(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         coder = bpe.Transducer(file.read())

@@ -209,6 +209,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found) and not any(r.predicted for r in found if r.doc_id >= 700)
 
 
+def test_a_group_equally_common_in_both_classes_counts_beside_an_insult():
+    # Made-up insult and group: half of the texts of either class name the group.
+    rng = np.random.default_rng(4)
+    neutral = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    texts, labels = [], []
+    for i in range(2400):
+        toxic = i % 2
+        named = i // 2 % 2
+        extra = (["fnordish"] if named else ["zounderkite"]) if toxic else ([] if named else [["fnordish"], []][i // 4 % 2])
+        texts.append(toxicity.text_features(" ".join([*map(str, rng.choice(neutral, 20)), *extra, *["grumblers"] * named])))
+        labels.append(toxic)
+    model = toxicity.fit(texts[:1800], np.array(labels[:1800], float))
+    group = toxicity.text_features("grumblers")
+    assert not model.weights[group].any() and model.factors[group].any()
+    rest = texts[1800:]
+    found = model.scores(np.concatenate(rest), np.array([len(t) for t in rest])) >= toxicity.THRESHOLD
+    assert np.mean(found == np.array(labels[1800:], bool)) > 0.95
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     folder = os.environ.get("TOKENIZER_DIR")

@@ -30,6 +30,11 @@ STEMS = (4, 6)
 SAMPLE = 6000
 #: Standard errors by which a feature's share must differ between the classes.
 SIGNAL = 3.0
+#: The same for a feature among the texts that hold a telling one. There are far
+#: more such pairs than features, so more of them differ by chance.
+PAIR_SIGNAL = 10.0
+#: Fewest texts that must hold both features of a pair.
+PAIR_TEXTS = 10
 THRESHOLD = 0.7
 #: Distinct words whose slots a worker remembers; frequent ones come first.
 MEMORY = 150_000
@@ -72,6 +77,13 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margins(slots, sizes), -30, 30)))
 
 
+def _apart(found: list[np.ndarray], totals: list[int]) -> np.ndarray:
+    """Standard errors by which the shares of two classes differ."""
+    share = (found[0] + found[1]) / sum(totals)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / totals[0] + 1 / totals[1]))
+    return np.abs(found[1] / totals[1] - found[0] / totals[0]) / error
+
+
 def telling(texts: list[np.ndarray], labels: np.ndarray, signal: float = SIGNAL) -> np.ndarray:
     """Which features tell the classes apart. A long text holds thousands of
     neutral words, whose small random weights would add up."""
@@ -79,24 +91,50 @@ def telling(texts: list[np.ndarray], labels: np.ndarray, signal: float = SIGNAL)
     slots = np.concatenate(texts)
     of = np.repeat(labels, sizes) == 1
     found = [np.bincount(slots[own], minlength=SLOTS) for own in (~of, of)]
-    totals = [(labels == 0).sum(), (labels == 1).sum()]
-    share = (found[0] + found[1]) / len(labels)
-    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / totals[0] + 1 / totals[1]))
-    apart = np.abs(found[1] / totals[1] - found[0] / totals[0])
-    return (found[0] + found[1] >= 3) & (apart >= signal * error)
+    return (found[0] + found[1] >= 3) & (_apart(found, [(labels == 0).sum(), (labels == 1).sum()]) >= signal)
+
+
+def telling_in_pairs(texts: list[np.ndarray], labels: np.ndarray, alone: np.ndarray, signal: float = PAIR_SIGNAL) -> np.ndarray:
+    """Which features tell the classes apart among the texts that hold one of
+    the features ``alone``. The name of a group may be as common in either
+    class, and yet stand beside an insult in toxic texts only."""
+    counts = np.bincount(np.concatenate(texts), minlength=SLOTS)
+    names = np.flatnonzero(counts >= PAIR_TEXTS)
+    place = np.full(SLOTS, -1)
+    place[names] = np.arange(len(names))
+    own = [p[p >= 0] for p in (place[t] for t in texts)]
+    held = np.concatenate(own)
+    text = np.repeat(np.arange(len(own)), [len(p) for p in own])
+    text, held = text[alone[names[held]]], held[alone[names[held]]]
+    order = held.argsort(kind="stable")
+    found = np.zeros(len(names), bool)
+    for holders in np.split(text[order], np.flatnonzero(np.diff(held[order])) + 1):
+        sides = [holders[labels[holders] == value] for value in (0, 1)]
+        if len(holders) < PAIR_TEXTS or not all(map(len, sides)):
+            continue
+        both = [np.bincount(np.concatenate([own[i] for i in side]), minlength=len(names)) for side in sides]
+        # Shares of all features, not of the texts: where texts of one class are
+        # longer, every common word is in more of them.
+        found |= (both[0] + both[1] >= PAIR_TEXTS) & (_apart(both, [max(1, side.sum()) for side in both]) >= signal)
+    told = np.zeros(SLOTS, bool)
+    told[names[found]] = True
+    return told
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, passes: int = 20, rate: float = 0.3, sparsity: float = 1e-4, batch: int = 64) -> FactorizationMachine:
-    """Fit by adaptive gradient steps on the telling features. Weights that
-    don't earn their keep are drawn to zero."""
+    """Fit by adaptive gradient steps. Features that tell the classes apart get
+    a weight and factors, those that do so only in pairs get factors. What
+    doesn't earn its keep is drawn to zero."""
     share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3)) if len(labels) else 1e-3
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(SLOTS), np.zeros((SLOTS, RANK)))
     if len(np.unique(labels)) < 2:
         return model
-    common = telling(texts, labels)
+    alone = telling(texts, labels)
+    common = alone | telling_in_pairs(texts, labels, alone)
     texts = [t[common[t]] for t in texts]
     rng = np.random.default_rng(9)
-    model.factors[common] = rng.normal(0, 0.01, (int(common.sum()), RANK))
+    # The others start at zero: they learn from their telling partners alone.
+    model.factors[alone] = rng.normal(0, 0.01, (int(alone.sum()), RANK))
     seen_w, seen_v, seen_b = np.full(SLOTS, 1e-2), np.full((SLOTS, RANK), 1e-2), 1.0
     for _ in range(passes):
         order = rng.permutation(len(texts))
@@ -110,7 +148,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, passes: int = 20, rate: flo
             seen_w[slot] += step**2
             pace = rate / np.sqrt(seen_w[slot])
             moved = model.weights[slot] - pace * step
-            model.weights[slot] = np.sign(moved) * np.maximum(0, np.abs(moved) - pace * sparsity)
+            model.weights[slot] = alone[slot] * np.sign(moved) * np.maximum(0, np.abs(moved) - pace * sparsity)
             for k in range(RANK):
                 value = model.factors[slots, k]
                 step = np.bincount(place, error[text] * (np.bincount(text, value, len(own))[text] - value), len(slot))

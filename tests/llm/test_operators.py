@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,22 @@ def test_vector_links_match_all_pairs(spark):
             assert (r.n_links, r.component_id, r.kept) == (0, r.vec_id, True)
 
 
+def test_buckets_hold_close_vectors_and_few_others():
+    rng = np.random.default_rng(6)
+    one, side = rng.normal(size=(2, 300, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(1, keepdims=True) * one
+    close = 0.95 * one + np.sqrt(1 - 0.95**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    rows = pa.RecordBatch.from_pydict({"id": np.arange(600), "width": np.full(600, 64), "sketch": [v.tobytes() for v in [*one, *close]]})
+    held = {}
+    for batch in near_vectors._entries([rows]):
+        for bucket, i in zip(*(c.to_pylist() for c in batch.columns)):
+            held.setdefault(bucket, set()).add(i)
+    pairs = {(a, b) for ids in held.values() for a in ids for b in ids if a < b}
+    assert all((i, i + 300) in pairs for i in range(300))
+    assert len(pairs) < 0.05 * 600 * 599 / 2
+
+
 def test_top_k_matches_a_full_sort(spark):
     rows = made_up_vectors()
     usable = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows if i is not None and (i < 100)}

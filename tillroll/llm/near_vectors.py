@@ -21,7 +21,7 @@ from tillroll.llm.linking import batches_of, group_by_buckets, in_blocks, sides
 from tillroll.llm.storage import Scratch
 
 COSINE = 0.95
-TABLES = 8
+TABLES = 16
 AXES = 3
 PROBES = 3
 
@@ -99,7 +99,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = np.array(batch.column(2).to_pylist(), object)
         for width in np.unique(widths):
             own = np.flatnonzero(widths == width)
-            names = buckets(np.frombuffer(b"".join(sketches[own]), np.float64).reshape(len(own), -1)) // 65536 * 65536 + int(width) % 65536
+            names = buckets(np.frombuffer(b"".join(sketches[own]), np.float64).reshape(len(own), -1)) * 65536 + int(width) % 65536
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(names.ravel()), "id": pa.array(np.repeat(ids[own], names.shape[1]))})
 
 

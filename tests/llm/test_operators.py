@@ -139,6 +139,17 @@ def test_buckets_hold_close_vectors_and_few_others():
     assert len(pairs) < 0.05 * 600 * 599 / 2
 
 
+@pytest.mark.parametrize("width", [16, 100, 384])
+def test_close_vectors_of_any_width_share_a_bucket(width):
+    rng = np.random.default_rng(width)
+    one, side = rng.normal(size=(2, 500, width))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(1, keepdims=True) * one
+    close = 0.95 * one + np.sqrt(1 - 0.95**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    missed = sum(not set(a) & set(b) for a, b in zip(near_vectors.buckets(one), near_vectors.buckets(close)))
+    assert missed <= 5
+
+
 def test_top_k_matches_a_full_sort(spark):
     rows = made_up_vectors()
     usable = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows if i is not None and (i < 100)}
@@ -226,6 +237,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found) and not any(r.predicted for r in found if r.doc_id >= 700)
 
 
+def test_texts_without_features_are_scored(spark):
+    blank = documents(spark, [(1, None), (2, ""), (3, " 12 \n")])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, toxic int")
+    found = toxicity.toxicity(blank, toxicity.train(blank, labels, F.lit(True))).collect()
+    assert len(found) == 3 and len({r.score for r in found}) == 1 and 0 < found[0].score < 1
+    # Made-up labels without any signal.
+    words = [(i, f"plain words {i % 3}") for i in range(12)]
+    model = toxicity.train(documents(spark, words), spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int"), F.lit(True))
+    assert all(0 < r.score < 1 for r in toxicity.toxicity(documents(spark, words), model).collect())
+
+
 def test_a_group_equally_common_in_both_classes_counts_beside_an_insult():
     # Made-up insult and group: half of the texts of either class name the group.
     rng = np.random.default_rng(4)

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 A vector is rotated by three rounds of random signs and a fast Hadamard
-transform, and hashed to the axis it lies closest to. Three such axes name a
+transform, and hashed to the axis it lies closest to. Four such axes name a
 bucket of a hash table. Multiprobing also files each vector under its
 next-best axes, so a few tables find close pairs. Candidates are confirmed by
 their exact cosine.
@@ -22,7 +22,7 @@ from tillroll.llm.storage import Scratch
 
 COSINE = 0.95
 TABLES = 16
-AXES = 3
+AXES = 4
 PROBES = 3
 
 

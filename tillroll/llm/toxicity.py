@@ -67,7 +67,8 @@ class FactorizationMachine:
     def margins(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Log-odds of texts whose features lie one after the other."""
         text = np.repeat(np.arange(len(sizes)), sizes)
-        total = np.bincount(text, self.weights[slots], len(sizes))
+        # Without any feature, the counts below are whole numbers.
+        total = np.bincount(text, self.weights[slots], len(sizes)).astype(float)
         for column in self.factors.T:
             value = column[slots]
             total += (np.bincount(text, value, len(sizes)) ** 2 - np.bincount(text, value * value, len(sizes))) / 2

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, lines, mixing, near_texts, near_vectors, top_k, toxicity, url_rules, warc
+from tillroll.llm import bpe, host_quality, lines, mixing, near_texts, near_vectors, top_k, toxicity, url_rules, warc
 from tillroll.sources.tables import table_path
 
 #: Rules of the URL check: host, start of the path, verdict.
@@ -89,3 +89,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL judged by the rules in :data:`URL_RULES`."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_read(spark, folder, "pages"), rules)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of all documents, and which to keep by their own and
+    their host's failures."""
+    judged = host_quality.judge_documents(_read(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rule")

@@ -3,11 +3,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, rows_of_spark
 from tillroll.jobs import load
 from tillroll.schema import SCHEMAS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import load_tables, read_table
 
 CASES = [
     (load.table_create_load, load.TABLE_CREATE_LOAD_SQL),
@@ -43,8 +44,10 @@ def test_quarantine_writes_clean_tables(spark, odd_dir, scratch_dir):
     quarantine = load.quarantine_bad_rows(spark, odd_dir, target)
     bad_orders = {r.row_key for r in quarantine.where("table_name = 'shop_orders'").collect()}
     assert bad_orders
-    clean = {r.order_id for r in spark.read.parquet(f"{target}/clean/shop_orders.parquet").select("order_id").collect()}
-    assert not (clean & bad_orders)
+    clean = read_table(spark, f"{target}/clean", "shop_orders")
+    # Good versions of an order stay when another version of it is bad.
+    assert load.quarantine_bad_rows(spark, load_tables(spark, odd_dir).replace(shop_orders=clean), os.path.join(scratch_dir, "again")).where("table_name = 'shop_orders'").isEmpty()
+    assert clean.where(F.col("order_id").isin(bad_orders)).count() > 0
 
 
 def test_refresh_keeps_published_folders_when_a_report_fails(spark, odd_dir, scratch_dir, monkeypatch):

@@ -230,7 +230,11 @@ def clean_rows(t: Tables, name: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, source: "str | Tables", target: "str | None" = None) -> DataFrame:
     """Write the quarantine (table_name, row_key, reason) and clean copies
-    of the six tables without the quarantined rows; return the quarantine."""
+    of the six tables without the quarantined rows; return the quarantine.
+
+    Rows are judged one by one. An order whose latest version is bad keeps its
+    good earlier versions, so the clean feed then shows an older state of it.
+    """
     t = as_tables(spark, source)
     target = target or default_target(spark, "quarantine_bad_rows", source)
     quarantine = frozen(quarantine_reasons(t))

@@ -30,6 +30,8 @@ BASE = ("few words", "repeated words")
 HOST_LIMIT = 0.5
 #: The prior weighs as many documents, at least and at most.
 WEIGHT = (2.0, 1000.0)
+#: Parts of a host that meet its verdict in tasks of their own.
+PARTS = 64
 
 
 def _repeated(windows: Column) -> Column:
@@ -103,5 +105,8 @@ def judge_documents(documents: DataFrame, limit: float = HOST_LIMIT) -> DataFram
     counts = Scratch(documents.sparkSession).keep(text_counts(documents))
     bad = host_rates(counts).where(F.col("rate") > limit).groupBy("source").agg(F.max_by("rule", F.struct("rate", "rule")).alias("host_rule"))
     base = F.expr(" or ".join(f"({RULES[rule]})" for rule in BASE))
-    judged = counts.join(bad, "source", "left").withColumn("base_failed", base)
+    # One host may hold a third of all documents.
+    parts = bad.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = counts.withColumn("part", F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(PARTS)).cast("int"))
+    judged = dealt.join(parts, ["source", "part"], "left").drop("part").withColumn("base_failed", base)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("host_rule").isNull())

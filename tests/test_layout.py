@@ -88,3 +88,26 @@ def test_shared_address_is_split_over_several_files(spark, scratch_dir):
     assert files > 1
     found = layout.customer_by_email_on_copy(laid, "GUEST@example.com ")
     assert found.count() == 300
+
+
+def test_one_copy_serves_lookups_by_date_customer_and_store(spark, odd_dir, scratch_dir):
+    t = load_tables(spark, odd_dir)
+    copy = layout.layout_multi_key(spark, t, os.path.join(scratch_dir, "all"))
+    assert_same_rows(rows_of_spark(copy), rows_of_duck(duck(odd_dir), CURRENT_WITH_DAY_SQL))
+    for start, end, status in (("2024-10-01 00:00:00", "2024-12-31 00:00:00", "Completed"), ("2023-02-03 08:00:00", "2023-03-05 09:30:00", "returned")):
+        assert_same_rows(rows_of_spark(layout.orders_in_range_on_copy(copy, start, end, status)), rows_of_spark(lookups.orders_in_range(spark, t, start, end, status)))
+    for customer in (2200000000, copy.agg({"customer_id": "max"}).first()[0], -1):
+        assert_same_rows(rows_of_spark(layout.customer_history_on_copy(copy, customer, "2022-01-01 00:00:00")), rows_of_spark(lookups.customer_order_history(spark, t, customer, "2022-01-01 00:00:00")))
+    assert_same_rows(rows_of_spark(layout.store_orders_on_copy(copy, 3, "2025-01-01", "2025-06-30")), rows_of_spark(lookups.store_orders_in_range(spark, t)))
+
+
+def test_most_rows_are_skipped_by_any_of_the_keys(spark, sf_mid, scratch_dir):
+    copy = layout.layout_multi_key(spark, sf_mid, scratch_dir)
+    keys = ["order_day", "customer_id", "store_id"]
+    files = layout.file_bounds(copy, keys).collect()
+    rows = sum(f.rows for f in files)
+    for key in keys:
+        for value in [r[0] for r in copy.select(key).orderBy("order_id").limit(2000).collect()[::100]]:
+            read = sum(f.rows for f in files if f[f"min_{key}"] <= value <= f[f"max_{key}"])
+            assert read < 0.5 * rows, (key, value)
+

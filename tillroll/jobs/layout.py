@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import canonical_status, email_key
 from tillroll.jobs.storage import union_all
+from tillroll.operators.curves import range_edges, with_curve_position
 from tillroll.operators.orders import ORDER_COLUMNS, current_orders
 from tillroll.plans import lookups
 from tillroll.plans.common_sql import BLANKS_SQL, CURRENT_ORDERS_CTE
@@ -60,12 +61,14 @@ def write_clustered(
     slices: "int | None" = None,
     bloom_columns: tuple[str, ...] = (),
     max_records_per_file: int = 0,
+    unstored: tuple[str, ...] = (),
 ) -> None:
-    """Range-partition on ``range_keys``, sort each file, and write."""
+    """Range-partition on ``range_keys``, sort each file, and write all columns
+    but the ``unstored`` ones, which only give the order."""
     spark = df.sparkSession
     laid = df.repartitionByRange(_slices(spark, slices), *range_keys).sortWithinPartitions(
         *(partition_by or []), *(sort_keys or range_keys)
-    )
+    ).drop(*unstored)
     writer = laid.write.mode("overwrite").option("partitionOverwriteMode", "static")
     for column in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
@@ -132,6 +135,28 @@ def layout_store_date(spark: SparkSession, source: "str | Tables", target: "str
     return stored.withColumn("store_id", F.col("store_id").cast("long")).select(*ORDER_DAY_COLUMNS)
 
 
+#: Files of the copy for several keys: enough for each of three keys to be cut
+#: at least four times, and more once files would exceed this many rows.
+MULTI_KEY_FILES, MULTI_KEY_ROWS = 128, 4_000_000
+
+
+def layout_multi_key(spark: SparkSession, source: "str | Tables", target: "str | None" = None, slices: "int | None" = None) -> DataFrame:
+    """Current orders with ``order_day`` in one copy that serves lookups by
+    date, by customer and by store.
+
+    The order time breaks ties on the curve, so orders of one busy customer,
+    store and day still spread over several files.
+    """
+    t = as_tables(spark, source)
+    target = target or default_target(spark, "layout_multi_key", source)
+    # All versions of an order share these keys, so the raw feed tells their ranges.
+    keys = {"store_id": F.col("store_id"), "customer_id": F.col("customer_id"), "order_date": F.to_date("order_date")}
+    files = slices or max(MULTI_KEY_FILES, -(-t.shop_orders.count() // MULTI_KEY_ROWS))
+    placed = with_curve_position(current_with_day(t.shop_orders), keys, range_edges(t.shop_orders, keys), "curve")
+    write_clustered(placed, target, ["curve", "order_date"], slices=files, unstored=("curve",))
+    return spark.read.parquet(target).select(*ORDER_DAY_COLUMNS)
+
+
 # Current orders plus their order day, as the date-based copies hold them.
 LAYOUT_DATE_STATUS_SQL = "WITH " + CURRENT_ORDERS_CTE.strip() + """
 SELECT order_id, customer_id, store_id, order_date, CAST(order_date AS DATE) AS order_day, payment_method,
@@ -243,9 +268,10 @@ def layout_scan_report(
     store_end: str = "2025-06-30 00:00:00",
 ) -> DataFrame:
     """Per lookup: files and rows a reader must scan on the stored source
-    tables ("before") and on the clustered copies ("after").
+    tables ("before"), on the clustered copies ("after") and, for orders, on
+    the one copy for several keys ("one copy").
 
-    Bounds are per file; the copies are written by the four layout jobs
+    Bounds are per file; the copies are written by the five layout jobs
     into ``<target>/<layout>``.
     """
     t = as_tables(spark, source)
@@ -255,6 +281,7 @@ def layout_scan_report(
     by_customer = layout_customer_date(spark, t, f"{target}/customer_date")
     by_email = layout_email(spark, t, f"{target}/email")
     by_store = layout_store_date(spark, t, f"{target}/store_date")
+    by_all = layout_multi_key(spark, t, f"{target}/multi_key")
     s, e = _instant(start), _instant(end)
     since_at = _instant(since)
     ss, se = _instant(store_start), _instant(store_end)
@@ -281,5 +308,13 @@ def layout_scan_report(
         scan_summary(by_store, "store_orders_in_range", "after",
                      {"store_id": (store_id, store_id), "order_date": (ss, se)},
                      store_orders_on_copy(by_store, store_id, ss, se)),
+        scan_summary(by_all, "orders_in_range", "one copy", {"order_day": (s.date(), e.date())},
+                     orders_in_range_on_copy(by_all, s, e, status)),
+        scan_summary(by_all, "customer_order_history", "one copy",
+                     {"customer_id": (customer_id, customer_id), "order_date": (since_at, None)},
+                     customer_history_on_copy(by_all, customer_id, since_at)),
+        scan_summary(by_all, "store_orders_in_range", "one copy",
+                     {"store_id": (store_id, store_id), "order_date": (ss, se)},
+                     store_orders_on_copy(by_all, store_id, ss, se)),
     ]
     return union_all(parts)

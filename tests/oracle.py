@@ -9,7 +9,7 @@ from decimal import Context, Decimal
 
 import duckdb
 
-TABLES = ("categories", "products", "stores", "customers", "shop_orders", "order_items", "price_changes", "campaigns")
+TABLES = ("categories", "products", "stores", "customers", "shop_orders", "order_items", "price_changes", "campaigns", "events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

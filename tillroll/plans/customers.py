@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import rounded_ratio
@@ -146,3 +146,36 @@ SELECT customer_id, completed_orders, last_order_date, {ratio_sql('span', 'compl
        days_since_last
 FROM m WHERE days_since_last * (completed_orders - 1) > 3 * span
 """
+
+
+def customer_survival(spark: SparkSession, source: "str | Tables", ended_after: int = 180) -> DataFrame:
+    """Share of customers still active n days after their first purchase.
+
+    A customer's life runs from the first to the last completed purchase. It has
+    ended if ``ended_after`` days have passed since without another; otherwise
+    its end is yet unknown. Such customers count as active up to now and leave
+    the sum afterwards, so recent ones don't pull the share down
+    (Kaplan-Meier estimate).
+    """
+    t = as_tables(spark, source)
+    orders = completed_orders(t.shop_orders, t.order_items, keys=("customer_id", "order_date"))
+    lives = orders.groupBy("customer_id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    ended = F.datediff(anchor_time(t.shop_orders), "last") > ended_after
+    # One row per length of life, bounded by the calendar.
+    by_days = lives.groupBy(F.datediff("last", "first").alias("days")).agg(F.count(F.lit(1)).alias("customers"), F.count_if(ended).alias("ended"))
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    ends = by_days.withColumn("at_risk", F.sum("customers").over(longer)).where("ended > 0")
+    return ends.select("days", "at_risk", "ended", F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("active_share"))
+
+
+CUSTOMER_SURVIVAL_SQL = f"""{WITH_LINES},
+lives AS (SELECT customer_id, CAST(min(order_date) AS DATE) AS first, CAST(max(order_date) AS DATE) AS last FROM done_lines GROUP BY 1),
+by_days AS (
+    SELECT last - first AS days, count(*) AS customers,
+           count(*) FILTER (WHERE (SELECT CAST(max(order_date) AS DATE) FROM shop_orders) - last > 180) AS ended
+    FROM lives GROUP BY 1
+),
+risk AS (SELECT *, sum(customers) OVER (ORDER BY days DESC) AS at_risk FROM by_days)
+SELECT days, at_risk, ended, product(1 - ended / at_risk) OVER (ORDER BY days) AS active_share FROM risk WHERE ended > 0
+"""

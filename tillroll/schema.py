@@ -88,7 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_items": ORDER_ITEMS,
 }
 
-# Tables kept by the marketing and pricing teams. Only the reports that need them
+# Tables kept by the marketing, pricing and web teams. Only the reports that need them
 # read them; the load and quality jobs cover the six above.
 REFERENCE_SCHEMAS: dict[str, T.StructType] = {
     "price_changes": T.StructType(
@@ -110,6 +110,16 @@ REFERENCE_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("ends_on", T.DateType(), False),
         ]
     ),
+    "events": T.StructType(
+        [
+            T.StructField("event_id", T.LongType(), False),
+            T.StructField("ts", T.TimestampNTZType(), True),
+            T.StructField("user_id", T.LongType(), True),
+            T.StructField("event_type", T.StringType(), True),
+            T.StructField("value", T.DoubleType(), True),
+            T.StructField("props", T.StringType(), True),
+        ]
+    ),
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)

@@ -36,6 +36,7 @@ class Tables:
     order_items: DataFrame
     price_changes: "DataFrame | None" = None
     campaigns: "DataFrame | None" = None
+    events: "DataFrame | None" = None
 
     @property
     def spark(self) -> SparkSession:
@@ -64,7 +65,7 @@ def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
 
 
 def reference_table(spark: SparkSession, source: "str | Tables", name: str) -> DataFrame:
-    """``price_changes`` or ``campaigns`` of a folder or a bundle."""
+    """``price_changes``, ``campaigns`` or ``events`` of a folder or a bundle."""
     if not isinstance(source, Tables):
         return spark.read.schema(REFERENCE_SCHEMAS[name]).parquet(table_path(source, name))
     if source.get(name) is None:

@@ -56,7 +56,9 @@ def refresh_daily_buyers(spark: SparkSession, source: "str | Tables", target: st
         return []
     days = frozen(fresh.where(F.col("loaded_at") <= F.lit(high)).select(F.to_date("order_date").alias("order_day")).distinct())
     seen = t.shop_orders.where(F.col("loaded_at") <= F.lit(high))
-    write_parquet(_sketches(seen, t.order_items, days), table, ["order_day"], keep_others=True)
+    # Small rows, but a folder a day: several tasks write them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_parquet(_sketches(seen, t.order_items, days).repartition(tasks, "order_day"), table, ["order_day"], keep_others=mark is not None)
     append_progress(spark, progress, [(high,)], "high_water_mark timestamp_ntz")
     return sorted(r[0] for r in days.collect())  # as many as the calendar has
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from tillroll.plans.common_sql import WITH_LINES, ratio_sql
 from tillroll.sources.tables import Tables, as_tables
 
 
+#: Likenesses of one piece of the range, and purchases of one block of customers.
+PIECE, BLOCK = 4_000_000, 200_000
+#: Numbers that a task adds up at once.
+SCORES_AT_ONCE = 4_000_000
+
+
 def product_likeness(baskets: DataFrame) -> DataFrame:
     """``(product_id, other_id, likeness)`` in both directions: the orders that
     hold both products over the geometric mean of the orders that hold each."""
@@ -29,30 +37,67 @@ def product_likeness(baskets: DataFrame) -> DataFrame:
     return pairs.select(F.explode(both).alias("pair"), likeness.alias("likeness")).select("pair.*", "likeness")
 
 
+def _piece_scores(bought: pd.DataFrame, likeness: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Best products of one piece of the range for one block of customers.
+
+    The likeness of a piece is a matrix, and a customer's scores are the sum of
+    its rows for the products bought. Products whose rounded score may tie with
+    the ``n``-th stay in.
+    """
+    own, rows = np.unique(likeness["product_id"], return_inverse=True)
+    others, columns = np.unique(likeness["other_id"], return_inverse=True)
+    matrix = np.zeros((len(own), len(others)))
+    matrix[rows, columns] = likeness["likeness"]
+    bought = bought.sort_values(["customer_id", "product_id"])
+    customers, products = bought["customer_id"].to_numpy(), bought["product_id"].to_numpy()
+    found = [(customers[:0], products[:0], np.empty(0))]
+    step = max(1, SCORES_AT_ONCE // max(1, len(others)))
+    starts = np.flatnonzero(np.diff(customers, prepend=customers[:1] - 1)) if len(customers) else []
+    at = 0
+    while at < len(starts) and len(others):
+        # Whole customers, about ``step`` purchases at once.
+        end = max(at + 1, int(np.searchsorted(starts, starts[at] + step)))
+        last = starts[end] if end < len(starts) else len(customers)
+        part, first = slice(starts[at], last), starts[at:end] - starts[at]
+        place = np.minimum(np.searchsorted(own, products[part]), len(own) - 1)
+        alike = matrix[place] * (own[place] == products[part])[:, None]
+        scores = np.add.reduceat(alike, first, axis=0)
+        buyer = np.repeat(np.arange(end - at), np.diff(first, append=last - starts[at]))
+        column = np.minimum(np.searchsorted(others, products[part]), len(others) - 1)
+        owned = others[column] == products[part]
+        scores[buyer[owned], column[owned]] = 0
+        least = np.partition(scores, -n, axis=1)[:, -n] if len(others) > n else np.zeros(end - at)
+        i, j = np.nonzero((scores > 0) & (scores >= least[:, None] - 2e-6))
+        found.append((customers[starts[at:end]][i], others[j], scores[i, j]))
+        at = end
+    return pd.DataFrame({name: np.concatenate(column) for name, column in zip(("customer_id", "product_id", "score"), zip(*found))})
+
+
 def customer_recommendations(spark: SparkSession, source: "str | Tables", n: int = 5) -> DataFrame:
     """For every buying customer, the ``n`` products not yet bought that go best
     with those bought.
 
     A product's score is the sum of its likeness to each product the customer
-    has bought. Products already bought travel through the same sum, marked, so
-    no second join is needed to leave them out.
+    has bought. Blocks of customers meet pieces of the range, each small enough
+    for one task, and only a customer's best products of each piece are shuffled.
     """
     t = as_tables(spark, source)
     lines = completed_lines(t.shop_orders, t.order_items, order_columns=("customer_id",))
     known = lines.join(t.products.select("product_id"), "product_id", "left_semi")
     baskets = frozen(known.select("order_id", "customer_id", "product_id").distinct())
-    bought = baskets.select("customer_id", "product_id").distinct()
+    bought = frozen(baskets.select("customer_id", "product_id").distinct())
     likeness = frozen(product_likeness(baskets))
-    offered = bought.join(likeness, "product_id").select(
-        "customer_id", F.col("other_id").alias("product_id"), "likeness", F.lit(0).alias("owned")
-    )
-    owned = bought.select("customer_id", "product_id", F.lit(0.0).alias("likeness"), F.lit(1).alias("owned"))
-    scores = (
-        offered.unionByName(owned)
-        .groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum("likeness"), 6).alias("score"), F.max("owned").alias("owned"))
-        .where("owned = 0 and score > 0")
+
+    # A row of the matrix may hold every product of the range.
+    products = likeness.select("product_id").distinct().count()
+    pieces, blocks = max(1, -(-products * products // PIECE)), max(1, -(-bought.count() // BLOCK))
+    each_block, each_piece = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (blocks, pieces))
+    left = bought.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int").alias("block"), each_piece.alias("piece"))
+    right = likeness.select("*", each_block.alias("block"), F.pmod(F.xxhash64("other_id"), F.lit(pieces)).cast("int").alias("piece"))
+    scores = left.groupBy("block", "piece").cogroup(right.groupBy("block", "piece")).applyInPandas(
+        lambda own, alike: _piece_scores(own, alike, n), "customer_id long, product_id long, score double"
     )
+    scores = scores.withColumn("score", F.round("score", 6)).where("score > 0")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scores.withColumn("rank", place).where(F.col("rank") <= n).select("customer_id", "rank", "product_id", "score")
 

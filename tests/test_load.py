@@ -78,3 +78,10 @@ def test_skew_aware_join_equals_plain_join(spark, odd_dir):
         ours = sorted(rows_of_spark(skew_aware_join(orders, customers, "customer_id", how)))
         plain = sorted(rows_of_spark(orders.join(customers, "customer_id", how)))
         assert ours == plain
+
+
+def test_reports_are_the_same_on_joined_lines(spark, odd_dir, scratch_dir):
+    t = load_tables(spark, odd_dir)
+    shared = load.with_joined_lines(t, os.path.join(scratch_dir, "lines"))
+    for name, report in load.standard_reports().items():
+        assert sorted(map(repr, rows_of_spark(report(spark, shared)))) == sorted(map(repr, rows_of_spark(report(spark, t)))), name

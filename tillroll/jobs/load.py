@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.jobs.storage import frozen, union_all, write_parquet
 from tillroll.operators.joins import skew_aware_join
-from tillroll.operators.orders import current_orders, order_lines
+from tillroll.operators.orders import current_orders, joined_lines, order_lines
 from tillroll.plans.common_sql import WITH_LINES
 from tillroll.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TEXT_LIMITS, required_columns
 from tillroll.session import default_target
@@ -266,16 +266,23 @@ def standard_reports() -> dict[str, Callable[[SparkSession, Tables], DataFrame]]
     }
 
 
+def with_joined_lines(t: Tables, folder: str) -> Tables:
+    """The same tables, with the join of orders and lines stored in ``folder``.
+    Reports read from it just the columns they need."""
+    write_parquet(joined_lines(t.shop_orders, t.order_items), folder)
+    return t.replace(order_items=t.spark.read.parquet(folder))
+
+
 def analytics_refresh(spark: SparkSession, source: "str | Tables", target: "str | None" = None) -> DataFrame:
     """Compute the standard reports and publish each to ``<target>/<report>``.
 
     All reports are first written to ``<target>/_staging``; only when every
     one of them has been computed are the published folders replaced, so a
-    failed run leaves the previous run's folders in place. Returns per
-    report the number of rows published.
+    failed run leaves the previous run's folders in place. Orders and lines are
+    joined once for all reports. Returns per report the number of rows published.
     """
-    t = as_tables(spark, source)
     target = target or default_target(spark, "analytics_refresh", source)
+    t = with_joined_lines(as_tables(spark, source), f"{target}/_lines")
     reports = standard_reports()
     for name, report in reports.items():
         write_parquet(report(spark, t), f"{target}/_staging/{name}")

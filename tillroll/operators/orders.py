@@ -16,7 +16,7 @@ later, after partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import round_money
@@ -95,8 +95,14 @@ def order_lines(
     status are kept. Lines of orders that are not in the feed drop out;
     lines naming unknown products or customers stay. Each line carries the
     requested order columns, ``order_status`` and ``line_revenue``.
+
+    ``order_items`` may also be :func:`joined_lines`; then nothing is joined.
     """
     wanted = set(order_columns) | {"order_status"}
+    if "in_feed" in order_items.columns:
+        lines = order_items.where("in_feed" if status is None else is_status(status))
+        money = ["line_revenue"] if {"quantity", "unit_price"} <= set(line_columns) else []
+        return lines.select("order_id", *[c for c in line_columns if c != "order_id"], *[c for c in ORDER_COLUMNS if c in wanted and c != "order_id"], *money)
     orders = current_orders(shop_orders, keep_payment="payment_method" in wanted)
     if status is not None:
         orders = orders.where(is_status(status))
@@ -120,6 +126,25 @@ def completed_lines(shop_orders: DataFrame, order_items: DataFrame, **kwargs) ->
     return order_lines(shop_orders, order_items, status=COMPLETED, **kwargs)
 
 
+def joined_lines(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """All order lines, one per ``order_item_id``, with their current order: the
+    join that many reports need, to be stored once and read by each of them.
+
+    Lines of orders missing from the feed stay, with ``in_feed`` false. The
+    first line of each order also carries the order's totals, so reports on
+    orders need no sum over its lines.
+    """
+    orders = current_orders(shop_orders, keep_payment=False).withColumn("in_feed", F.lit(True))
+    lines = order_items.select("order_id", "order_item_id", "product_id", "quantity", "unit_price", "discount_pct").repartition("order_id")
+    lines = lines.join(orders, "order_id", "left").dropDuplicates(["order_id", "order_item_id"])
+    lines = lines.withColumns({"line_revenue": line_revenue(), "in_feed": F.coalesce("in_feed", F.lit(False))})
+    # All inside the partitions of the join.
+    whole = Window.partitionBy("order_id")
+    first = F.row_number().over(whole.orderBy("order_item_id")) == 1
+    totals = {"order_revenue": F.sum("line_revenue").over(whole).cast("decimal(21,2)"), "order_units": F.sum("quantity").over(whole), "order_lines": F.count(F.lit(1)).over(whole)}
+    return lines.withColumns(totals).withColumn("_first", first).withColumns({name: F.when(F.col("_first"), F.col(name)) for name in totals}).drop("_first")
+
+
 def order_totals(lines: DataFrame, keys: tuple[str, ...] = ("customer_id", "store_id", "order_date")) -> DataFrame:
     """Collapse lines to one row per order: revenue, units and line count.
 
@@ -137,6 +162,9 @@ def order_totals(lines: DataFrame, keys: tuple[str, ...] = ("customer_id", "stor
 
 def completed_orders(shop_orders: DataFrame, order_items: DataFrame, keys: tuple[str, ...] = ("customer_id", "store_id", "order_date")) -> DataFrame:
     """One row per completed current order that has lines, with its revenue."""
+    if "in_feed" in order_items.columns:
+        first = order_items.where(is_status(COMPLETED) & F.col("order_lines").isNotNull())
+        return first.select("order_id", *keys, F.col("order_revenue").alias("revenue"), F.col("order_units").alias("units"), F.col("order_lines").alias("lines"))
     lines = completed_lines(shop_orders, order_items, order_columns=keys)
     return order_totals(lines, keys)
 
@@ -160,6 +188,7 @@ __all__ = [
     "completed_orders",
     "current_orders",
     "is_status",
+    "joined_lines",
     "line_revenue",
     "order_lines",
     "order_totals",

@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tillroll.jobs import layout
 from tillroll.plans import lookups
 from tillroll.plans.common_sql import CURRENT_ORDERS_CTE
+from tillroll.sources.footers import file_bounds
 from tillroll.sources.tables import TABLE_SCAN_SQL, load_tables, table_scan
 
 CURRENT_WITH_DAY_SQL = "WITH " + CURRENT_ORDERS_CTE.strip() + """
@@ -104,10 +105,22 @@ def test_one_copy_serves_lookups_by_date_customer_and_store(spark, odd_dir, scra
 def test_most_rows_are_skipped_by_any_of_the_keys(spark, sf_mid, scratch_dir):
     copy = layout.layout_multi_key(spark, sf_mid, scratch_dir)
     keys = ["order_day", "customer_id", "store_id"]
-    files = layout.file_bounds(copy, keys).collect()
+    files = file_bounds(copy, keys).collect()
     rows = sum(f.rows for f in files)
     for key in keys:
         for value in [r[0] for r in copy.select(key).orderBy("order_id").limit(2000).collect()[::100]]:
             read = sum(f.rows for f in files if f[f"min_{key}"] <= value <= f[f"max_{key}"])
             assert read < 0.5 * rows, (key, value)
 
+
+
+def test_footers_tell_the_bounds_of_each_file(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    columns = ["order_day", "order_date", "customer_id", "order_status", "payment_method", "store_id"]
+    for write in (layout.layout_store_date, layout.layout_date_status):
+        copy = write(spark, odd_dir, os.path.join(scratch_dir, write.__name__))
+        scanned = copy.select(F.col("_metadata.file_path").alias("file_path"), *columns).groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("rows"), *[side(c).alias(f"{side.__name__}_{c}") for c in columns for side in (F.min, F.max)])
+        found = file_bounds(copy, columns).drop("file_path")
+        assert_same_rows(rows_of_spark(found), rows_of_spark(scanned.select(*found.columns)))

@@ -33,6 +33,7 @@ from tillroll.operators.orders import ORDER_COLUMNS, current_orders
 from tillroll.plans import lookups
 from tillroll.plans.common_sql import BLANKS_SQL, CURRENT_ORDERS_CTE
 from tillroll.session import default_target
+from tillroll.sources.footers import file_bounds
 from tillroll.sources.tables import Tables, as_tables
 
 ORDER_DAY_COLUMNS = [
@@ -211,23 +212,15 @@ def store_orders_on_copy(copy: DataFrame, store_id: int, start, end) -> DataFram
 # --- scan report -----------------------------------------------------------
 
 
-def file_bounds(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per stored file: row count and min/max of the given columns."""
-    return df.select(F.col("_metadata.file_path").alias("file_path"), *columns).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.min(c).alias(f"min_{c}") for c in columns],
-        *[F.max(c).alias(f"max_{c}") for c in columns],
-    )
-
-
 def _may_match(ranges: dict[str, tuple[object, object]]) -> Column:
-    """True when a file's bounds overlap every [low, high] range (None = open)."""
+    """True unless a file's bounds lie outside a [low, high] range (None = open).
+    A file without bounds can't be left out."""
     cond = F.lit(True)
     for column, (low, high) in ranges.items():
         if low is not None:
-            cond = cond & (F.col(f"max_{column}") >= F.lit(low))
+            cond = cond & F.coalesce(F.col(f"max_{column}") >= F.lit(low), F.lit(True))
         if high is not None:
-            cond = cond & (F.col(f"min_{column}") <= F.lit(high))
+            cond = cond & F.coalesce(F.col(f"min_{column}") <= F.lit(high), F.lit(True))
     return cond
 
 
@@ -271,7 +264,7 @@ def layout_scan_report(
     tables ("before"), on the clustered copies ("after") and, for orders, on
     the one copy for several keys ("one copy").
 
-    Bounds are per file; the copies are written by the five layout jobs
+    Bounds are per file, read from the Parquet footers; the copies are written by the five layout jobs
     into ``<target>/<layout>``.
     """
     t = as_tables(spark, source)

@@ -181,6 +181,19 @@ def test_archive_gives_back_every_page(spark, scratch_dir):
     assert whole[:2] == b"\x1f\x8b"
 
 
+def test_a_damaged_payload_fails_the_read(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "archive")
+    pages = spark.createDataFrame([(1, "u", "a" * 200), (2, "u", "b" * 200)], "page_id long, url string, html string")
+    warc.write_archive(pages, target)
+    stored = spark.read.parquet(f"{target}/payloads")
+    # Deliberately corrupted for this test.
+    stored.withColumn("payload", F.when(F.col("first_page") == 2, F.lit(b"bb")).otherwise(F.col("payload"))).write.parquet(f"{target}-2/payloads")
+    spark.read.parquet(f"{target}/headers").write.parquet(f"{target}-2/headers")
+    assert len(warc.only_intact(warc.read_archive(spark, target)).collect()) == 2
+    with pytest.raises(Exception, match="damaged payload of page 2"):
+        warc.only_intact(warc.read_archive(spark, f"{target}-2")).collect()
+
+
 def test_replies_follow_quotes(spark):
     # Made-up messages.
     rows = [
@@ -220,6 +233,23 @@ def test_longest_url_rule_decides(spark):
     assert (found[0].host, found[0].path, found[7].host) == ("example.org", "/es/1", "")
 
 
+def test_url_verdicts_match_every_rule_tried(spark):
+    rng = np.random.default_rng(12)
+    hosts = ["a", "b.a", "c.b.a", "ba", "b", "A.b", ""]
+    paths = ["", "/", "/x", "/x/y", "/x/", "/xy", "/é"]
+    rules = [(str(rng.choice(hosts[:6])), str(rng.choice(paths[1:])), str(rng.choice(["allow", "block"]))) for _ in range(14)]
+    urls = [f"{p}{h}{q}{e}" for p in ("http://", "x://", "//") for h in hosts for q in paths for e in ("", "?x", "#y")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_rules.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect():
+        rest = urls[r.page_id].partition("://")[2]
+        host = re.split(r"[/?#]", rest)[0]
+        path = re.split(r"[?#]", rest[len(host):])[0]
+        host = host.lower()
+        fits = [(len(h + p), len(h), v, h.lower() + p) for h, p, v in rules if (host == h.lower() or host.endswith("." + h.lower())) and path.startswith(p)]
+        best = max(fits, default=(0, 0, "allow", None))
+        assert (r.host, r.path, r.rule, r.verdict) == (host, path, best[3], best[2]), urls[r.page_id]
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up insults and groups; the pair is toxic more often than either word.
     rng = np.random.default_rng(1)

@@ -45,8 +45,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records and list what the archive holds."""
-    return warc.archived_pages(_read(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """Archive all pages as WARC records, rebuild the records and list them,
+    with a digest of each whole record."""
+    records = warc.archived_pages(_read(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.sha2("record", 256).alias("record_sha256"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

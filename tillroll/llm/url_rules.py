@@ -28,6 +28,10 @@ def _reversed(host: Column) -> Column:
     return F.array_join(F.reverse(F.split(host, r"\.", -1)), ".")
 
 
+def _lower(host: Column) -> Column:
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every row of ``pages``.
 
@@ -37,15 +41,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> Da
     verdicts, block does. Other URLs get ``default`` and no rule.
 
     The host is what stands between the first ``://`` and the next ``/``,
-    ``?`` or ``#``, A-Z in lower case; the path follows up to ``?`` or ``#``.
+    ``?`` or ``#``, A-Z in lower case, as in rules; the path follows up to ``?`` or ``#``.
     Both are empty for a null url or one without ``://``. Rows that repeat are
     judged each. An empty table or no rules are fine.
     """
     spark = pages.sparkSession
     scratch = Scratch(spark)
-    host = F.translate(_part(F.col("url"), 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = _lower(_part(F.col("url"), 1))
     parsed = scratch.keep(pages.select("page_id", F.col("url").cast("string").alias("url")).select("page_id", host.alias("host"), _part(F.col("url"), 2).alias("path")))
-    rules = scratch.keep(rules.where("host is not null and path is not null").groupBy(_reversed(F.col("host")).alias("top"), "path").agg(F.max("verdict").alias("verdict"), F.first("host").alias("host")))
+    rules = scratch.keep(rules.where("host is not null and path is not null").withColumn("host", _lower(F.col("host"))).groupBy(_reversed(F.col("host")).alias("top"), "path").agg(F.max("verdict").alias("verdict"), F.first("host").alias("host")))
 
     # The stack of a rule: itself and the rules whose path its own begins with.
     starts = rules.select("top", F.col("path").alias("inner"), F.explode(F.sequence(F.lit(0), F.length("path"))).alias("n")).select("top", "inner", F.expr("left(inner, n)").alias("path"))

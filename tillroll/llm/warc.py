@@ -97,9 +97,15 @@ def export_warc(spark: SparkSession, target: str, folder: str) -> None:
     read_archive(spark, target).select(F.left(text, F.length(text) - len(ends))).write.option("lineSep", ends).option("compression", "gzip").text(folder)
 
 
+def only_intact(records: DataFrame) -> DataFrame:
+    """The records of an archive; reading a damaged one fails."""
+    damaged = F.raise_error(F.concat(F.lit("damaged payload of page "), F.coalesce(F.col("page_id").cast("string"), F.lit("none"))))
+    return records.withColumn("record", F.when(F.coalesce("intact", F.lit(False)), F.col("record")).otherwise(damaged.cast("binary")))
+
+
 def archived_pages(pages: DataFrame) -> DataFrame:
-    """Archive the pages in the session's shared checkpoint folder and read
-    the archive back."""
+    """Archive the pages in the session's shared checkpoint folder and rebuild
+    every record from it."""
     target = f"{Scratch(pages.sparkSession).root}/archive"
     write_archive(pages, target)
-    return read_archive(pages.sparkSession, target)
+    return only_intact(read_archive(pages.sparkSession, target))

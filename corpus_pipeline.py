@@ -20,17 +20,26 @@ from tillroll.llm.storage import Scratch
 from tillroll.sources.tables import table_path
 
 
+def _beside(docs: DataFrame, *names: str) -> DataFrame:
+    """Put columns aside whose names an operator uses for its own results."""
+    return docs.withColumnsRenamed({name: f"_own_{name}" for name in names})
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(f"_own_{name}" if f"_own_{name}" in docs.columns else name).alias(name) for name in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     labels = spark.read.parquet(table_path(folder, "labels"))
     model = toxicity.train(docs, labels, ~queries.held_out())
-    return toxicity.toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return _back(toxicity.toxicity(_beside(docs, "score", "predicted"), model).where("predicted = 0"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeated long lines stay in one document; ``n_chars`` follows the text."""
-    kept = lines.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = lines.drop_repeated_lines(_beside(docs, "n_lines", "n_dropped"))
+    return _back(kept.withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

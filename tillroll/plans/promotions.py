@@ -108,10 +108,10 @@ def price_spans(price_changes: DataFrame) -> DataFrame:
     ``until`` is the day of the next change, null for the last.
     """
     per_day = price_changes.groupBy("product_id", F.col("valid_from").alias("since")).agg(
-        F.max_by(F.struct("list_price", "unit_cost"), "price_change_id").alias("price")
+        F.max_by(F.struct("list_price", "unit_cost", "price_change_id"), "price_change_id").alias("price")
     )
     following = F.lead("since").over(Window.partitionBy("product_id").orderBy("since"))
-    return per_day.select("product_id", "since", following.alias("until"), "price.list_price", "price.unit_cost")
+    return per_day.select("product_id", "since", following.alias("until"), "price.list_price", "price.unit_cost", "price.price_change_id")
 
 
 def product_margin_history(spark: SparkSession, source: "str | Tables") -> DataFrame:

@@ -1,7 +1,9 @@
-"""What customers may buy next: recommendations, sign-up conversion, forecasts."""
+"""What customers may buy next: recommendations, sign-up conversion, forecasts, stock levels."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_label
 from tillroll.functions.exact import percent
-from tillroll.jobs.storage import frozen
-from tillroll.operators.orders import anchor_time, completed_lines, completed_orders
+from tillroll.jobs.storage import frozen, union_all
+from tillroll.operators.orders import anchor_time, completed_lines, completed_orders, joined_lines
 from tillroll.operators.pairs import co_occurrence_counts
+from tillroll.plans import rfm
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
 from tillroll.sources.tables import Tables, as_tables
 
@@ -166,19 +169,10 @@ SELECT *, {ratio_sql('soon + later', 'signups - before', times=100, scale=0)} FR
 """
 
 
-def customer_order_forecast(spark: SparkSession, source: "str | Tables", days: int = 180) -> DataFrame:
-    """Completed orders to expect of each customer in the last ``days`` days of
-    the feed, told only from what the feed held before them.
-
-    All customers together are expected to order as much as in the same season
-    a year earlier, times the growth of the last year on the one before (held
-    between a half and two). Without that season, the latest ``days`` days
-    stand in for it. Each customer gets a part in proportion to past orders.
-    """
-    t = as_tables(spark, source)
-    cutoff = anchor_time(t.shop_orders) - F.make_dt_interval(F.lit(days))
-    known = t.shop_orders.where(F.col("loaded_at") <= cutoff)
-    orders = completed_orders(known, t.order_items, keys=("customer_id", "order_date"))
+def order_forecast(known: DataFrame, order_items: DataFrame, cutoff: "F.Column", days: int) -> DataFrame:
+    """``(customer_id, past_orders, expected_orders)`` for the ``days`` days after
+    ``cutoff``, from the feed rows ``known`` by then; see :func:`customer_order_forecast`."""
+    orders = completed_orders(known, order_items, keys=("customer_id", "order_date"))
     # Days before the cutoff; an order dated ahead of its arrival counts as 0.
     age = F.greatest(F.date_diff(day_of(cutoff), day_of("order_date")), F.lit(0))
 
@@ -192,10 +186,83 @@ def customer_order_forecast(spark: SparkSession, source: "str | Tables", days: i
             between(365 - days, 365).alias("season"),
             between(0, 365).alias("year"),
             between(365, 730).alias("year_before"),
+            F.max("age").alias("oldest"),
         )
     )
-    sums = customers.agg(*(F.sum(c).alias(c) for c in customers.columns[1:]))
-    growth = F.coalesce(F.greatest(F.lit(0.5), F.least(F.lit(2.0), F.col("year") / F.nullif("year_before", F.lit(0)))), F.lit(1.0))
+    sums = customers.agg(*((F.max if c == "oldest" else F.sum)(c).alias(c) for c in customers.columns[1:]))
+    # Two whole years of history tell how fast sales grow.
+    growth = F.when(F.col("oldest") < 729, F.lit(1.0)).otherwise(F.coalesce(F.greatest(F.lit(0.5), F.least(F.lit(2.0), F.col("year") / F.nullif("year_before", F.lit(0)))), F.lit(1.0)))
     expected = F.when(F.col("season") > 0, F.col("season") * growth).otherwise(F.col("recent"))
     rate = sums.select((expected / F.col("past_orders")).alias("rate")).scalar()
     return customers.select("customer_id", "past_orders", (F.col("past_orders") * rate).cast("double").alias("expected_orders"))
+
+
+def customer_order_forecast(spark: SparkSession, source: "str | Tables", days: int = 180) -> DataFrame:
+    """Completed orders to expect of each customer in the last ``days`` days of
+    the feed, told only from what the feed held before them.
+
+    All customers together are expected to order as much as in the same season
+    a year earlier, times the growth of the last year on the one before (held
+    between a half and two). Without that season, the latest ``days`` days
+    stand in for it. Each customer gets a part in proportion to past orders.
+    """
+    t = as_tables(spark, source)
+    cutoff = anchor_time(t.shop_orders) - F.make_dt_interval(F.lit(days))
+    return order_forecast(t.shop_orders.where(F.col("loaded_at") <= cutoff), t.order_items, cutoff, days)
+
+
+def customer_order_forecast_error(spark: SparkSession, source: "str | Tables", days: int = 180) -> DataFrame:
+    """How far off past forecasts were, per run and customer segment.
+
+    The forecast is made again as of every ``days`` days back from its own
+    cutoff, as long as a run has two such periods of history, from what the feed
+    held then. ``benchmark_error`` is what giving everyone the run's mean would
+    have cost: where a segment's error comes near it, the forecast tells little.
+    """
+    t = as_tables(spark, source)
+    first, last = t.shop_orders.agg(F.min("order_date"), F.max("order_date")).first()
+    later = frozen(completed_orders(t.shop_orders, t.order_items, keys=("customer_id", "order_date")).select("customer_id", "order_date"))
+    span, runs = dt.timedelta(days=days), []
+    cutoff = last - span if last else None
+    while cutoff and cutoff >= first + 2 * span:
+        now = F.lit(cutoff).cast("timestamp_ntz")
+        known = t.shop_orders.where(F.col("loaded_at") <= now)
+        lines = frozen(joined_lines(known, t.order_items))
+        actual = later.where((F.col("order_date") > now) & (F.col("order_date") <= F.lit(cutoff + span).cast("timestamp_ntz")))
+        actual = actual.groupBy("customer_id").agg(F.count(F.lit(1)).alias("actual"))
+        made = order_forecast(known, lines, now, days).join(rfm.segmented(known, lines).select("customer_id", "segment"), "customer_id")
+        made = frozen(made.join(actual, "customer_id", "left").select("segment", "expected_orders", F.coalesce("actual", F.lit(0)).alias("actual")))
+        mean = made.agg(F.avg("actual")).scalar()
+        runs.append(made.groupBy("segment").agg(
+            F.count(F.lit(1)).alias("customers"), F.sum("actual").alias("actual_orders"), F.sum("expected_orders").alias("expected_orders"),
+            F.avg(F.abs(F.col("expected_orders") - F.col("actual"))).alias("mean_abs_error"), F.avg(F.abs(F.col("actual") - mean)).alias("benchmark_error"),
+        ).select(now.alias("run_cutoff"), "*"))
+        cutoff -= span
+    if not runs:
+        return spark.createDataFrame([], "run_cutoff timestamp_ntz, segment string, customers bigint, actual_orders bigint, expected_orders double, mean_abs_error double, benchmark_error double")
+    return union_all(runs)
+
+
+def product_reorder_levels(spark: SparkSession, source: "str | Tables", days: int = 28, periods: int = 26, missed_pct: int = 5) -> DataFrame:
+    """Per product, the stock that covers the next ``days`` days' sales in all
+    but ``missed_pct`` of 100 cases, told from the feed up to ``days`` days ago.
+
+    The level is what the product sold in its best past periods, leaving out as
+    many as may be missed. Units of over a year ago count by how much all sales
+    have grown since. Rare bulk orders thus don't fill the store for good.
+    """
+    t = as_tables(spark, source)
+    cutoff = anchor_time(t.shop_orders) - F.make_dt_interval(F.lit(days))
+    known = t.shop_orders.where(F.col("loaded_at") <= cutoff)
+    lines = completed_lines(known, t.order_items, order_columns=("order_date",))
+    age = F.greatest(F.floor(F.timestamp_diff("SECOND", F.col("order_date"), cutoff) / (days * 86_400)), F.lit(0)).cast("int")
+    sold = frozen(lines.groupBy("product_id", age.alias("period")).agg(F.sum("quantity").alias("units")))
+
+    half = periods // 2
+    halves = [F.sum(F.when((F.col("period") >= low) & (F.col("period") < low + half), F.col("units"))) for low in (0, half)]
+    growth = sold.agg(F.coalesce(F.greatest(F.lit(1.0), F.least(F.lit(1.5), halves[0] / F.nullif(halves[1], F.lit(0)))), F.lit(1.0))).scalar()
+    units = F.when(F.col("period") >= half, F.ceil(F.col("units") * growth)).otherwise(F.col("units"))
+    # At most one entry a period; those without sales are zero and come last.
+    best = sold.groupBy("product_id").agg(F.sort_array(F.collect_list(F.when(F.col("period") < periods, units)), asc=False).alias("best"))
+    level = F.get("best", F.lit(periods * missed_pct // 100))
+    return best.select("product_id", F.greatest(F.coalesce(level, F.lit(0)), F.lit(0)).cast("long").alias("reorder_level"))

@@ -69,7 +69,7 @@ def with_order_day(rows: DataFrame) -> DataFrame:
 # --- current orders --------------------------------------------------------
 
 
-def order_dedup_stream(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+def order_dedup_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, *, files_per_batch: int = 1) -> DataFrame:
     """Keep the latest version of every order from the stream in ``target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +77,7 @@ def order_dedup_stream(spark: SparkSession, landing: str, target: str, checkpoin
         apply_feed_batch(spark, batch.select(*ORDER_COLUMNS), target)
         batch.unpersist()
 
-    run_to_end(read_feed_stream(spark, landing), handle, checkpoint)
+    run_to_end(read_feed_stream(spark, landing, files_per_batch), handle, checkpoint)
     return read_current_orders(spark, target)
 
 
@@ -85,7 +85,7 @@ def order_dedup_stream(spark: SparkSession, landing: str, target: str, checkpoin
 
 
 def monthly_revenue_stream(
-    spark: SparkSession, landing: str, order_items: DataFrame, target: str, checkpoint: str
+    spark: SparkSession, landing: str, order_items: DataFrame, target: str, checkpoint: str, *, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep monthly completed revenue current while the feed streams in.
 
@@ -104,7 +104,7 @@ def monthly_revenue_stream(
             # The recompute reads only lines in the id range of these orders.
             refresh_monthly_table(spark, current.select(*ORDER_COLUMNS), order_items, months, monthly_table)
 
-    run_to_end(read_feed_stream(spark, landing), handle, checkpoint)
+    run_to_end(read_feed_stream(spark, landing, files_per_batch), handle, checkpoint)
     stored = read_if_exists(spark, monthly_table)
     return stored if stored is not None else spark.createDataFrame(
         [], "month string, revenue decimal(31,2), orders bigint, avg_order_value decimal(38,2), "
@@ -135,7 +135,7 @@ def _publish_days(spark: SparkSession, target: str, since: dt.date, until: "dt.d
 
 
 def store_daily_orders_stream(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, *, feed_ended: bool = False
+    spark: SparkSession, landing: str, target: str, checkpoint: str, *, feed_ended: bool = False, files_per_batch: int = 1
 ) -> DataFrame:
     """Count distinct orders per store and order day from on-time rows;
     write late rows (loaded after their day closed) to ``<target>/late``.
@@ -144,7 +144,7 @@ def store_daily_orders_stream(
     ``feed_ended``, the days still open are published too. Returns the
     published counts; :func:`late_rows_of` reads the late table.
     """
-    rows = with_order_day(read_feed_stream(spark, landing))
+    rows = with_order_day(read_feed_stream(spark, landing, files_per_batch))
     closings = f"{target}/closings"
 
     def closed_before(batch_id: "int | None" = None) -> dt.date:
@@ -172,28 +172,24 @@ def store_daily_orders_stream(
     if feed_ended:
         _publish_days(spark, target, closed_before())
 
-    late = (
-        rows.where(~F.col("on_time"))
-        .withColumn("loaded_ts", F.col("loaded_at").cast("timestamp"))  # watermarks need a zoned timestamp
-        .withWatermark("loaded_ts", "1 hour")
-        .dropDuplicates(["loaded_ts", *ORDER_COLUMNS])
-    )
     late_table = f"{target}/late"
 
     def handle_late(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "order_id",
-            "store_id",
-            "order_date",
-            "order_status",
-            "loaded_at",
-            F.floor(micros_between("order_date", "loaded_at") / F.lit(MICROS_PER_HOUR)).cast("long").alias(
-                "delay_hours"
-            ),
-        )
+        late = batch.where(~F.col("on_time")).dropDuplicates(["order_id", "loaded_at"]).persist()
+        since = late.agg(F.min("loaded_at")).first()[0]
+        earlier = read_if_exists(spark, late_table)
+        fresh = late
+        if earlier is not None and since is not None:
+            # Re-sent copies carry the same loaded_at, so older rows needn't be read.
+            known = earlier.where((F.col("batch") < batch_id) & (F.col("loaded_at") >= F.lit(since)))
+            fresh = late.join(known.select("order_id", "loaded_at"), ["order_id", "loaded_at"], "left_anti")
+        delay = F.floor(micros_between("order_date", "loaded_at") / F.lit(MICROS_PER_HOUR)).cast("long").alias("delay_hours")
+        # Rows of other batches are read above, this batch's own are replaced.
+        out = frozen(fresh.select("order_id", "store_id", "order_date", "order_status", "loaded_at", delay))
+        late.unpersist()
         _write_batch_partition(out, late_table, batch_id)
 
-    run_to_end(late, handle_late, f"{checkpoint}/late")
+    run_to_end(rows, handle_late, f"{checkpoint}/late")
     return daily_orders_of(spark, target)
 
 
@@ -219,7 +215,7 @@ def late_rows_of(spark: SparkSession, target: str) -> DataFrame:
 
 
 def product_daily_units_stream(
-    spark: SparkSession, landing: str, order_items: DataFrame, target: str, checkpoint: str
+    spark: SparkSession, landing: str, order_items: DataFrame, target: str, checkpoint: str, *, files_per_batch: int = 1
 ) -> DataFrame:
     """Units and lines per order day and product, from each order's first
     arrival when that arrival is on time.
@@ -228,7 +224,7 @@ def product_daily_units_stream(
     first is the earliest), so each order counts in the first micro-batch that
     holds an on-time row of it.
     """
-    rows = with_order_day(read_feed_stream(spark, landing))
+    rows = with_order_day(read_feed_stream(spark, landing, files_per_batch))
     lines = order_items.select("order_id", "order_item_id", "product_id", "quantity")
     table, counted = f"{target}/units", f"{target}/counted"
 

@@ -101,6 +101,28 @@ def test_mix_comes_near_its_targets(spark, passes):
     assert sum(len(words_of(r.text)) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_targets_follow_the_weights(spark):
+    # Made-up sources; the small one can't fill its share.
+    sizes = {"A": 40, "b": 900, "ä": 700, None: 800}
+    rows = [(i, " ".join(["w"] * 20), source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n // 20))]
+    docs = spark.createDataFrame([(i, t, "en", s, 0, "x") for i, t, s in rows], DOCS)
+    weights, total, targets = dict(zip(sizes, (5, 2, 1, 5))), sum(sizes.values()), {}
+    open_ = dict(weights)
+    while True:
+        left = total - sum(targets.values())
+        shares = {s: left * w / sum(open_.values()) for s, w in open_.items()}
+        full = [s for s, share in shares.items() if share > 3 * sizes[s]]
+        if not full:
+            break
+        for s in full:
+            targets[s] = 3 * sizes[s]
+            del open_[s]
+    targets |= shares
+    assert targets["A"] == 120
+    for r in mixing.mix_sources(docs).collect():
+        assert r.target == pytest.approx(targets[r.source]) and r.source_size == sizes[r.source]
+
+
 def made_up_vectors():
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 24))

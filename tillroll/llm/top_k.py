@@ -25,6 +25,8 @@ SCALE = 256
 SEGMENTS = 2
 #: Queries and candidates that meet in one task.
 QUERY_BLOCK, BLOCK = 1024, 8192
+#: Components of paired vectors that are multiplied at once.
+COMPONENTS = 1 << 24
 _LONG = (1 << 63) - 1
 
 
@@ -91,8 +93,9 @@ def _collect(rows: pd.DataFrame, k: int) -> pd.DataFrame:
         for part in _segments(x.shape[1]):
             reach |= x[:, part] @ y[:, part].T >= share[:, None]
         i, j = np.nonzero(reach)
-        for at in range(0, len(i), 1 << 18):
-            a, b = i[at : at + (1 << 18)], j[at : at + (1 << 18)]
+        step = max(1, COMPONENTS // x.shape[1])
+        for at in range(0, len(i), step):
+            a, b = i[at : at + step], j[at : at + step]
             a, b = (z[own[a] != ids[b]] for z in (a, b))
             parts.append(_best(own[a], ids[b], _scores(x[a], y[b]), k))
     found = pd.concat(parts)

@@ -69,12 +69,11 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in left if r.doc_id is not None) == sorted(i for i in expected if expected[i] == i)
 
 
-@pytest.mark.parametrize("most_shared", [0, lines.MOST_SHARED])
-def test_lines_match_a_count_of_holders(spark, most_shared):
+def test_lines_match_a_count_of_holders(spark):
     shared = "This line is long enough to be counted as a repeat. "
     texts = [(i, f"own {i}\n  {shared.upper() if i % 2 else shared}\nshort\r\n") for i in range(6)]
     texts += [(10 + i, "A second long line that only four documents hold, exactly.") for i in range(4)] + [(20, None), (21, ""), (None, shared), (5, texts[5][1])]
-    found = lines.drop_repeated_lines(documents(spark, texts), most_shared=most_shared).collect()
+    found = lines.drop_repeated_lines(documents(spark, texts)).collect()
     kept = {(r.doc_id, r.text): (r.n_lines, r.n_dropped) for r in found}
     assert len(found) == len(texts)
     for i in range(5):
@@ -83,6 +82,32 @@ def test_lines_match_a_count_of_holders(spark, most_shared):
     assert kept[10, texts[6][1]] == (1, 0) and kept[20, ""] == (1, 0) and kept[None, shared] == (1, 0)
 
 
+@pytest.mark.parametrize("lot, most_bits", [(lines.LOT, lines.MAX_BITS), (3, 64)])
+def test_lines_match_all_lines_of_all_texts(spark, monkeypatch, lot, most_bits):
+    """Many repeats, also with filters so small that nearly every line is suspected."""
+    monkeypatch.setattr(lines, "LOT", lot)
+    if most_bits == 64:
+        monkeypatch.setattr(lines, "_size", lambda entries: most_bits)
+    rng = np.random.default_rng(11)
+    pool = [f"{'Line' if k % 3 else 'LINE'} {k} " + "is made up for this test " * 2 for k in range(60)] + ["short", "", "É" * 40, "x" * 39]
+    texts = [(i, "\n".join(" " * int(rng.integers(3)) + pool[int(rng.integers(len(pool)) ** 2 / len(pool))] for _ in range(rng.integers(1, 9)))) for i in range(150)]
+    texts += [(200, "\n".join(pool) + "\n" + "w " * 200_000), (201, None), (202, pool[0].lower())]
+
+    def key(line):
+        return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(lines.SPACE))
+
+    holders = {}
+    for i, text in texts:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert len(found) == len(texts)
+    for i, text in texts:
+        own = (text or "").split("\n")
+        left = [x for x in own if len(key(x)) < 40 or len(holders[key(x)]) < 5 or max(holders[key(x)]) == i]
+        assert found[i] == ("\n".join(left), len(own), len(own) - len(left))
+
+
 @pytest.mark.parametrize("passes", [1, 3])
 def test_mix_comes_near_its_targets(spark, passes):
     texts = [(i, " ".join(["w"] * (1 + i % 17))) for i in range(400)] + [(7, "a b"), (None, "a"), (900, None), (901, "")]

@@ -69,6 +69,28 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in left if r.doc_id is not None) == sorted(i for i in expected if expected[i] == i)
 
 
+def test_copies_of_one_text_meet_its_centre_only(spark, monkeypatch):
+    """Edits of one text are often too far from each other, but not from it."""
+    monkeypatch.setattr(near_texts, "BLOCK", 4)
+    rng = np.random.default_rng(5)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for _ in range(40):
+        edited = list(base)
+        for at in rng.choice(40, 5, replace=False):
+            edited[5 * at] = f"x{rng.integers(1 << 30)}"
+        texts.append(" ".join(edited))
+    # The last two are near an edit, or near each other, and far from the text itself.
+    chain = texts[0].split()
+    chain[1::37] = ["y"] * len(chain[1::37])
+    texts += [" ".join(base), " ".join(chain), " ".join(f"z{k}" for k in range(200)), " ".join(f"z{k}" for k in range(3, 203))]
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(196)} for t in texts]
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(links) < len(texts) ** 2 / 4
+    found = {r.doc_id: r.component_id for r in near_texts.near_duplicates(documents(spark, [*enumerate(texts)])).collect()}
+    assert found == components(range(len(texts)), links)
+
+
 def test_lines_match_a_count_of_holders(spark):
     shared = "This line is long enough to be counted as a repeat. "
     texts = [(i, f"own {i}\n  {shared.upper() if i % 2 else shared}\nshort\r\n") for i in range(6)]

@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.linking import EDGES, batches_of, group_by_buckets, in_blocks, sides, spanning_links
+from tillroll.llm.linking import BLOCK, EDGES, batches_of, group_by_buckets, sides, spanning_links
 from tillroll.llm.shingles import shingle_sets, similar
 from tillroll.llm.storage import Scratch
 
 FUNCTIONS = 64
 BAND = 4
 PERCENT = 75
+#: Shingles that take as much room in a comparison block as one more member.
+ROOM = 2048
 
 _rng = np.random.default_rng(64)
 _FACTOR = (_rng.integers(0, 1 << 31, FUNCTIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -87,30 +89,71 @@ def _agree_across(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _shingled(batches):
     def columns(ids: pa.Array, texts: pa.Array) -> dict:
-        return {"id": ids, "hashes": pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())}
+        return {"id": ids, "hashes": pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))}
 
     return batches_of(columns, batches)
 
 
-def _confirmed(scratch: Scratch, source: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _centres(members: DataFrame) -> DataFrame:
+    """``(component, centre)``: the member whose minima agree most with the
+    commonest ones of its group. Of edited copies, that is the text edited."""
+    minima = F.transform(F.sequence(F.lit(0), F.lit(FUNCTIONS - 1)), lambda k: F.substring("sketch", k * 4 + 1, F.lit(4)))
+    places = members.select("component", "id", F.posexplode(minima).alias("place", "value"))
+    counts = places.groupBy("component", "place", "value").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.groupBy("component", "place").agg(F.max_by("value", F.struct("n", "value")).alias("value"))
+    usual = common.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("usual"))
+    agreeing = F.size(F.filter(F.zip_with(minima, "usual", lambda own, most: own == most["value"]), lambda same: same))
+    return members.join(usual, "component").groupBy("component").agg(F.max_by("id", F.struct(agreeing, -F.col("id"))).alias("centre"))
+
+
+def _outsider_cells(members: DataFrame) -> DataFrame:
+    """Deal each group's outsiders (``part`` 0) and all its members (``part`` 1)
+    to cells in which every outsider meets every member once.
+
+    A block holds members of a bounded total size, so long texts lie in smaller
+    blocks. Without outsiders a group has no cell.
+    """
+    room = F.lit(1) + F.col("n_hashes") / ROOM
+    totals = members.groupBy("component").agg(F.sum(room).alias("all"), F.sum(F.when(F.col("outside"), room)).alias("out")).where("out > 0")
+    blocks = [F.ceil(F.col(total) / BLOCK).cast("int") for total in ("out", "all")]
+    dealt = members.join(totals, "component").withColumn("outs", blocks[0]).withColumn("alls", blocks[1])
+    sides_of = []
+    for part, (own, other) in enumerate([("outs", "alls"), ("alls", "outs")]):
+        rows = dealt.where("outside") if part == 0 else dealt
+        rows = rows.withColumn("mine", F.pmod(F.xxhash64("id", F.lit(7)), own).cast("int")).withColumn("met", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        pair = ("mine", "met") if part == 0 else ("met", "mine")
+        sides_of.append(rows.select("id", F.lit(part).alias("part"), F.xxhash64("component", *pair).alias("cell")))
+    return sides_of[0].union(sides_of[1])
+
+
+def _confirmed(scratch: Scratch, source: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """The groups that remain when every link is held against the full sets.
 
-    Members of a group are compared in blocks, so its size bounds no task.
+    Each member is compared with the centre of its group. Only members that are
+    not similar to it, the outsiders, are compared with all others. So the work
+    on a group of copies of one text grows with its size, not with its square.
     """
-    members = groups.withColumnRenamed("node", "id")
-    texts = source.select(F.col("doc_id").alias("id"), "text").join(members.select("id"), "id").distinct()
-    sets = scratch.keep(texts.select("id", "text").mapInArrow(_shingled, "id long, hashes binary"))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    cells = in_blocks(members, scratch.keep(sizes), "component").join(sets, "id").select("cell", "part", "id", "hashes")
+    members = scratch.keep(groups.withColumnRenamed("node", "id").join(nodes, "id"))
+    texts = source.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id").distinct()
+    sets = scratch.keep(texts.select("id", "text").mapInArrow(_shingled, "id long, hashes array<long>"))
+
+    central = members.select("component", "id").distinct().join(_centres(members), "component")
+    centre = sets.select(F.col("id").alias("centre"), F.col("hashes").alias("central"))
+    common = F.size(F.array_intersect("hashes", "central"))
+    near = 100 * common >= percent * (F.size("hashes") + F.size("central") - common)
+    compared = central.join(sets, "id").join(centre, "centre")
+    judged = scratch.keep(compared.select("component", "id", "centre", near.alias("near"), F.size("hashes").alias("n_hashes")))
+    placed = judged.groupBy("component", "id").agg((~F.max("near")).alias("outside"), F.max("n_hashes").alias("n_hashes"))
+    cells = _outsider_cells(scratch.keep(placed)).join(sets, "id")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         left, right, _ = sides(rows)
         if left.empty or right.empty:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        x, y = ([np.frombuffer(h, np.uint64) for h in side["hashes"]] for side in (left, right))
-        return spanning_links(similar(x, y, percent), left["id"].to_numpy(), right["id"].to_numpy())
+        return spanning_links(similar(list(left["hashes"]), list(right["hashes"]), percent), left["id"].to_numpy(), right["id"].to_numpy())
 
-    return connected_components(scratch, cells.groupBy("cell").applyInPandas(compare, EDGES))
+    more = cells.groupBy("cell").applyInPandas(compare, EDGES)
+    return connected_components(scratch, judged.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")).union(more))
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -138,7 +181,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     nodes = scratch.keep(usable.join(firsts, "digest").where("doc_id = id").select("id", "sketch").dropDuplicates(["id", "sketch"]))
 
     alike = group_by_buckets(scratch, nodes.mapInArrow(_bands, "bucket long, id long"), nodes, _agree, _agree_across)
-    groups = _confirmed(scratch, source, alike, percent)
+    groups = _confirmed(scratch, source, nodes, alike, percent)
     named = firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     classes = scratch.keep(named)
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

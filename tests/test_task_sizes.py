@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tests.builders import build, line, order
 from tests.oracle import assert_matches_sql
 from tillroll.operators import orders
+from tillroll.jobs import load
 from tillroll.plans import products
+from tillroll.schema import FOREIGN_KEYS
+from tillroll.sources.tables import load_tables
 
 REPORTS = [
     (products.category_performance, products.CATEGORY_PERFORMANCE_SQL),
@@ -38,3 +41,10 @@ def test_report_is_dealt_by_its_lines(spark, small_tasks, capsys, sf_small, repo
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_matches_sql(found, sf_small, sql)
+
+
+def test_orphans_are_sought_by_the_number_of_lines(spark, small_tasks, capsys, sf_small, scratch_dir):
+    reference = next(fk for fk in FOREIGN_KEYS if fk.parent_table == "shop_orders")
+    load._missing_parents(load_tables(spark, sf_small), reference).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_matches_sql(load.quarantine_bad_rows(spark, sf_small, scratch_dir), sf_small, load.QUARANTINE_BAD_ROWS_SQL)

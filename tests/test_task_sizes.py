@@ -9,7 +9,7 @@ from tests.builders import build, line, order
 from tests.oracle import assert_matches_sql
 from tillroll.operators import orders
 from tillroll.jobs import load
-from tillroll.plans import products
+from tillroll.plans import products, summaries
 from tillroll.schema import FOREIGN_KEYS
 from tillroll.sources.tables import load_tables
 
@@ -48,3 +48,11 @@ def test_orphans_are_sought_by_the_number_of_lines(spark, small_tasks, capsys, s
     load._missing_parents(load_tables(spark, sf_small), reference).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_matches_sql(load.quarantine_bad_rows(spark, sf_small, scratch_dir), sf_small, load.QUARANTINE_BAD_ROWS_SQL)
+
+
+def test_subtotals_are_made_where_a_customer_is_whole(spark, small_tasks, capsys, sf_small):
+    cube = summaries.sales_cube(spark, sf_small)
+    cube.explain()
+    # Spark's own grouping sets would shuffle every customer's rows eight times over.
+    assert "Expand" not in capsys.readouterr().out
+    assert_matches_sql(cube, sf_small, summaries.SALES_CUBE_SQL)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_label
 from tillroll.functions.text import canonical_status
-from tillroll.operators.orders import completed_lines, line_revenue
+from tillroll.operators.orders import by_order, completed_lines, line_revenue, order_partitions
 from tillroll.operators.tallies import customer_tallies
 from tillroll.plans.common_sql import WITH_LINES, trimmed
 from tillroll.schema import COMPLETED
@@ -35,11 +35,18 @@ def sales_cube(spark: SparkSession, source: "str | Tables") -> DataFrame:
         .join(t.stores.select("store_id", "region"), "store_id")
         .withColumn("month", month_label("order_date"))
     )
-    # Customers are told apart in every subtotal; all else adds up.
-    choices = [["customer_id", *kept] for n in range(len(CUBE_DIMS) + 1) for kept in combinations(CUBE_DIMS, n)]
+    # Customers are told apart in every subtotal; all else adds up. A customer's
+    # rows are brought together once, so that the subtotals are made and summed
+    # in place and only the sums of each task are shuffled.
+    choices = [kept for n in range(len(CUBE_DIMS) + 1) for kept in combinations(CUBE_DIMS, n)]
     flags = {"month": "all_months", "region": "all_regions", "category_id": "all_categories"}
-    buyers = customer_tallies(lines, ["month", "region"]).groupingSets(choices, "customer_id", *CUBE_DIMS).agg(
-        *((F.grouping(c) == 1).alias(flag) for c, flag in flags.items()),
+    cells = F.array(*(
+        F.struct(*(F.when(F.lit(c in kept), F.col(c)).alias(c) for c in CUBE_DIMS), *(F.lit(c not in kept).alias(flag) for c, flag in flags.items()))
+        for kept in choices
+    ))
+    tallies = by_order(customer_tallies(lines, ["month", "region"]), order_partitions(t.order_items, len(choices)), "customer_id")
+    each = tallies.select("customer_id", "orders", "whole_orders", "units", "revenue", F.explode(cells).alias("cell"))
+    buyers = each.select("*", "cell.*").groupBy("customer_id", *CUBE_DIMS, *flags.values()).agg(
         F.sum("orders").alias("holding"),
         F.sum("whole_orders").alias("whole"),
         F.sum("units").alias("units"),

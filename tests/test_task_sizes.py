@@ -9,7 +9,7 @@ from tests.builders import build, line, order
 from tests.oracle import assert_matches_sql
 from tillroll.operators import orders
 from tillroll.jobs import load
-from tillroll.plans import products, summaries
+from tillroll.plans import products, summaries, trends
 from tillroll.schema import FOREIGN_KEYS
 from tillroll.sources.tables import load_tables
 
@@ -17,6 +17,7 @@ REPORTS = [
     (products.category_performance, products.CATEGORY_PERFORMANCE_SQL),
     (products.basket_size_distribution, products.BASKET_SIZE_DISTRIBUTION_SQL),
     (products.repeat_purchase_products, products.REPEAT_PURCHASE_PRODUCTS_SQL),
+    (trends.category_monthly_revenue, trends.CATEGORY_MONTHLY_REVENUE_SQL),
 ]
 
 

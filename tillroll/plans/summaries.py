@@ -85,12 +85,16 @@ def month_close_restatement(spark: SparkSession, source: "str | Tables", closing
     next_month = F.add_months(F.trunc(day_of("order_date"), "month"), 1)
     in_time = F.col("loaded_at") < F.date_add(next_month, closing_day - 1).cast("timestamp_ntz")
     done = F.coalesce(canonical_status("order_status") == COMPLETED, F.lit(False))
-    orders = t.shop_orders.groupBy("order_id").agg(
+    feed = t.shop_orders.select("order_id", "order_date", "loaded_at", done.alias("done"))
+    partitions = order_partitions(t.order_items)
+    if partitions:
+        feed = by_order(feed, partitions)
+    orders = feed.groupBy("order_id").agg(
         F.max("order_date").alias("order_date"),
-        F.max_by(done, "loaded_at").alias("now"),
-        F.max_by(done, F.when(in_time, F.col("loaded_at"))).alias("then"),
+        F.max_by("done", "loaded_at").alias("now"),
+        F.max_by("done", F.when(in_time, F.col("loaded_at"))).alias("then"),
     )
-    items = t.order_items.select("order_id", "order_item_id", "quantity", "unit_price").repartition("order_id")
+    items = by_order(t.order_items.select("order_id", "order_item_id", "quantity", "unit_price"), partitions)
     values = items.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id").agg(
         F.sum(line_revenue()).cast("decimal(21,2)").alias("value")
     )

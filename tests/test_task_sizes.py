@@ -9,7 +9,7 @@ from tests.builders import build, line, order
 from tests.oracle import assert_matches_sql
 from tillroll.operators import orders
 from tillroll.jobs import load
-from tillroll.plans import products, summaries, trends
+from tillroll.plans import products, prospects, summaries, trends
 from tillroll.schema import FOREIGN_KEYS
 from tillroll.sources.tables import load_tables
 
@@ -60,3 +60,11 @@ def test_subtotals_are_made_where_a_customer_is_whole(spark, small_tasks, capsys
     # Spark's own grouping sets would shuffle every customer's rows eight times over.
     assert "Expand" not in capsys.readouterr().out
     assert_matches_sql(cube, sf_small, summaries.SALES_CUBE_SQL)
+
+
+def test_likeness_deals_baskets_by_their_number(spark, small_tasks, capsys):
+    baskets = spark.createDataFrame([(i, p) for i in range(2_000) for p in (10, 11)], "order_id long, product_id long")
+    found = prospects.product_likeness(baskets)
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(tuple(r) for r in found.collect()) == [(10, 11, 1.0), (11, 10, 1.0)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_of, month_label
 from tillroll.functions.exact import percent
 from tillroll.jobs.storage import frozen, union_all
-from tillroll.operators.orders import anchor_time, completed_lines, completed_orders, joined_lines
+from tillroll.operators.orders import anchor_time, by_order, completed_lines, completed_orders, joined_lines, order_partitions
 from tillroll.operators.pairs import co_occurrence_counts
 from tillroll.plans import rfm
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
@@ -29,7 +29,7 @@ def product_likeness(baskets: DataFrame) -> DataFrame:
     """``(product_id, other_id, likeness)`` in both directions: the orders that
     hold both products over the geometric mean of the orders that hold each."""
     holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    pairs = co_occurrence_counts(baskets, "order_id", "product_id")
+    pairs = co_occurrence_counts(by_order(baskets, order_partitions(baskets)), "order_id", "product_id")
     for side in ("item_a", "item_b"):
         pairs = pairs.join(holding.select(F.col("product_id").alias(side), F.col("n").alias(f"n_{side}")), side)
     likeness = F.col("together") / F.sqrt(F.col("n_item_a") * F.col("n_item_b"))

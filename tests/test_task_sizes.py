@@ -68,3 +68,11 @@ def test_likeness_deals_baskets_by_their_number(spark, small_tasks, capsys):
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(tuple(r) for r in found.collect()) == [(10, 11, 1.0), (11, 10, 1.0)]
+
+
+def test_regions_are_looked_up_per_order(spark, monkeypatch, sf_small):
+    looked_up = []
+    join = load.skew_aware_join
+    monkeypatch.setattr(load, "skew_aware_join", lambda rows, *args, **more: looked_up.append(rows.columns) or join(rows, *args, **more))
+    load.enriched_lines(load_tables(spark, sf_small))
+    assert looked_up == [["order_id", "customer_id"]]

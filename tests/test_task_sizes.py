@@ -9,7 +9,7 @@ from tests.builders import build, line, order
 from tests.oracle import assert_matches_sql
 from tillroll.operators import orders
 from tillroll.jobs import load
-from tillroll.plans import estimates, products, prospects, summaries, trends
+from tillroll.plans import customers, estimates, products, prospects, summaries, trends
 from tillroll.schema import FOREIGN_KEYS
 from tillroll.sources.tables import load_tables
 
@@ -22,6 +22,7 @@ REPORTS = [
     (products.product_pair_counts, products.PRODUCT_PAIR_COUNTS_SQL),
     (estimates.heavy_hitter_products, estimates.HEAVY_HITTER_PRODUCTS_SQL),
     (products.top_products, products.TOP_PRODUCTS_SQL),
+    (customers.customer_churn_flags, customers.CUSTOMER_CHURN_FLAGS_SQL),
 ]
 
 

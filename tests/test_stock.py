@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.oracle import duck
+from tillroll.operators import orders
 from tillroll.plans import prospects
 from tillroll.plans.common_sql import WITH_LINES
 from tillroll.sources.tables import load_tables
@@ -36,3 +37,25 @@ def test_every_past_forecast_beats_the_mean(spark, sf_mid):
     assert len(runs) == 6
     for rows in runs.values():
         assert sum(r.customers * r.mean_abs_error for r in rows) <= 0.7 * sum(r.customers * r.benchmark_error for r in rows)
+
+
+def test_past_forecasts_join_orders_and_lines_once(spark, sf_small, monkeypatch):
+    joined = []
+    current = orders.current_orders
+    monkeypatch.setattr(orders, "current_orders", lambda *args, **more: joined.append(args) or current(*args, **more))
+    found = prospects.customer_order_forecast_error(spark, sf_small)
+    assert found.select("run_cutoff").distinct().count() == 6
+    assert len(joined) == 1
+
+
+def test_history_tells_the_orders_of_any_moment(spark, odd_dir):
+    t = load_tables(spark, odd_dir)
+    history = orders.order_history(t.shop_orders, t.order_items)
+    first, last = t.shop_orders.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    columns = ["order_id", "customer_id", "store_id", "order_date", "revenue", "units", "lines"]
+    for moment in (first + (last - first) / 3, first + (last - first) / 2, last):
+        now = F.lit(moment).cast("timestamp_ntz")
+        known = t.shop_orders.where(F.col("loaded_at") <= now)
+        expected = orders.completed_orders(known, t.order_items).select(columns).collect()
+        assert expected
+        assert sorted(orders.completed_orders(known, orders.orders_as_of(history, now)).select(columns).collect(), key=str) == sorted(expected, key=str)

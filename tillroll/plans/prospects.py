@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_of, month_label
 from tillroll.functions.exact import percent
 from tillroll.jobs.storage import frozen, union_all
-from tillroll.operators.orders import anchor_time, by_order, completed_lines, completed_orders, joined_lines, order_partitions
+from tillroll.operators.orders import anchor_time, by_order, completed_lines, completed_orders, order_history, order_partitions, orders_as_of
 from tillroll.operators.pairs import co_occurrence_counts
 from tillroll.plans import rfm
 from tillroll.plans.common_sql import WITH_LINES, ratio_sql
@@ -221,16 +221,18 @@ def customer_order_forecast_error(spark: SparkSession, source: "str | Tables", d
     """
     t = as_tables(spark, source)
     first, last = t.shop_orders.agg(F.min("order_date"), F.max("order_date")).first()
-    later = frozen(completed_orders(t.shop_orders, t.order_items, keys=("customer_id", "order_date")).select("customer_id", "order_date"))
+    # The lines of an order are the same in every run; only its version differs.
+    history = frozen(order_history(t.shop_orders, t.order_items))
+    later = completed_orders(t.shop_orders, orders_as_of(history), keys=("customer_id", "order_date")).select("customer_id", "order_date")
     span, runs = dt.timedelta(days=days), []
     cutoff = last - span if last else None
     while cutoff and cutoff >= first + 2 * span:
         now = F.lit(cutoff).cast("timestamp_ntz")
         known = t.shop_orders.where(F.col("loaded_at") <= now)
-        lines = frozen(joined_lines(known, t.order_items))
+        orders = orders_as_of(history, now)
         actual = later.where((F.col("order_date") > now) & (F.col("order_date") <= F.lit(cutoff + span).cast("timestamp_ntz")))
         actual = actual.groupBy("customer_id").agg(F.count(F.lit(1)).alias("actual"))
-        made = order_forecast(known, lines, now, days).join(rfm.segmented(known, lines).select("customer_id", "segment"), "customer_id")
+        made = order_forecast(known, orders, now, days).join(rfm.segmented(known, orders).select("customer_id", "segment"), "customer_id")
         made = frozen(made.join(actual, "customer_id", "left").select("segment", "expected_orders", F.coalesce("actual", F.lit(0)).alias("actual")))
         mean = made.agg(F.avg("actual")).scalar()
         runs.append(made.groupBy("segment").agg(

@@ -52,6 +52,11 @@ def test_report_is_dealt_by_its_lines(spark, small_tasks, capsys, sf_small, repo
     assert_matches_sql(found, sf_small, sql)
 
 
+def test_monthly_customers_are_dealt_by_their_lines(spark, small_tasks, capsys, sf_small):
+    estimates.approx_distinct_customers_monthly(spark, sf_small).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_orphans_are_sought_by_the_number_of_lines(spark, small_tasks, capsys, sf_small, scratch_dir):
     reference = next(fk for fk in FOREIGN_KEYS if fk.parent_table == "shop_orders")
     load._missing_parents(load_tables(spark, sf_small), reference).explain()

@@ -79,3 +79,14 @@ def test_an_order_dated_ahead_closes_no_other_day(spark, scratch_dir):
     assert run()[0] == {("2024-03-02", 1)}
     everything = {("2024-03-02", 1), ("2024-03-05", 1), ("2034-01-01", 1)}
     assert run(feed_ended=True) == (everything, {(day, 2 * n) for day, n in everything})
+
+
+def test_daily_orders_hold_only_what_they_count(spark, scratch_dir, monkeypatch):
+    held = {}
+    run = streams.run_to_end
+    monkeypatch.setattr(streams, "run_to_end", lambda rows, handler, checkpoint: held.update({checkpoint[-5:]: rows.columns}) or run(rows, handler, checkpoint))
+    feed = build(spark, shop_orders=[order(1, 100, 1, "2024-03-02 10:00:00", loaded="2024-03-03 00:00:00")]).shop_orders
+    feed.write.parquet(f"{scratch_dir}/landing")
+    daily = streams.store_daily_orders_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/d", f"{scratch_dir}/ck", feed_ended=True)
+    assert [tuple(r) for r in daily.collect()] == [(1, dt.date(2024, 3, 2), 1)]
+    assert held["daily"] == ["order_id", "store_id", "order_day", "loaded_at", "on_time"]

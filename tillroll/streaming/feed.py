@@ -156,11 +156,11 @@ def store_daily_orders_stream(
 
     def handle_counts(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        on_time = batch.where("on_time")
-        keys = on_time.select("order_month", "store_id", "order_day", "order_id").distinct()
-        _write_batch_partition(keys, f"{target}/counted", batch_id, by_month=True)
-        closed = batch.agg(F.to_date(F.max("loaded_at") - F.expr(f"INTERVAL {CLOSE_AFTER}"))).first()[0]
-        earliest = on_time.agg(F.min("order_day")).first()[0]
+        keys = batch.where("on_time").select("store_id", "order_day", "order_id").distinct()
+        _write_batch_partition(keys.withColumn("order_month", month_label("order_day")), f"{target}/counted", batch_id, by_month=True)
+        closed, earliest = batch.agg(
+            F.to_date(F.max("loaded_at") - F.expr(f"INTERVAL {CLOSE_AFTER}")), F.min(F.when(F.col("on_time"), F.col("order_day")))
+        ).first()
         batch.unpersist()
         if closed is not None:
             before = closed_before(batch_id)
@@ -168,14 +168,15 @@ def store_daily_orders_stream(
             _publish_days(spark, target, min(before, earliest or before), max(before, closed))
             append_progress(spark, closings, [(batch_id, closed)], "batch bigint, closed date")
 
-    run_to_end(rows, handle_counts, f"{checkpoint}/daily")
+    # A micro-batch is held with all its columns, so it gets no others than are counted.
+    run_to_end(rows.select("order_id", "store_id", "order_day", "loaded_at", "on_time"), handle_counts, f"{checkpoint}/daily")
     if feed_ended:
         _publish_days(spark, target, closed_before())
 
     late_table = f"{target}/late"
 
     def handle_late(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(~F.col("on_time")).dropDuplicates(["order_id", "loaded_at"]).persist()
+        late = batch.dropDuplicates(["order_id", "loaded_at"]).persist()
         since = late.agg(F.min("loaded_at")).first()[0]
         earlier = read_if_exists(spark, late_table)
         fresh = late
@@ -189,7 +190,7 @@ def store_daily_orders_stream(
         late.unpersist()
         _write_batch_partition(out, late_table, batch_id)
 
-    run_to_end(rows, handle_late, f"{checkpoint}/late")
+    run_to_end(rows.where(~F.col("on_time")).drop("order_day", "order_month"), handle_late, f"{checkpoint}/late")
     return daily_orders_of(spark, target)
 
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import build, line, order
 from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark, duck
 from tillroll.jobs import feed
 from tillroll.plans import trends
@@ -50,3 +51,16 @@ def test_incremental_refresh_matches_full_report(spark, odd_dir, scratch_dir):
         assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
     final = feed.incremental_monthly_refresh(spark, tables, target)
     assert_same_rows(rows_of_spark(final), rows_of_spark(trends.monthly_revenue(spark, tables)))
+
+
+def test_lines_of_other_months_are_not_sorted(spark, capsys):
+    tables = build(
+        spark,
+        shop_orders=[order(1, 100, 1, "2024-01-05 10:00"), order(2, 100, 1, "2024-02-05 10:00")],
+        order_items=[line(1, 1, 10, 2, "12.00"), line(1, 2, 11, 1, "20.00"), line(2, 1, 10, 1, "12.00")],
+    )
+    found = feed.recompute_months(tables.shop_orders, tables.order_items, ["2024-01"])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r.month, str(r.revenue), r.orders) for r in found.collect()] == [("2024-01", "44.00", 1)]

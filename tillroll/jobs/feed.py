@@ -25,7 +25,7 @@ from tillroll.functions.dates import month_label
 from tillroll.functions.exact import rounded_ratio
 from tillroll.functions.text import canonical_status
 from tillroll.jobs.storage import append_progress, frozen, progress_mark, read_if_exists, upsert_partitions, write_parquet
-from tillroll.operators.orders import ORDER_COLUMNS, completed_orders
+from tillroll.operators.orders import ORDER_COLUMNS, completed_lines, order_totals
 from tillroll.plans.common_sql import CURRENT_ORDERS_CTE
 from tillroll.session import default_target
 from tillroll.sources.tables import Tables, as_tables
@@ -140,7 +140,7 @@ def recompute_months(shop_orders: DataFrame, order_items: DataFrame, months: lis
         lines = order_items.where(F.lit(False))
     else:
         lines = order_items.where(F.col("order_id").between(F.lit(low), F.lit(high)))
-    orders = completed_orders(scoped, lines, keys=("order_date",))
+    orders = order_totals(completed_lines(scoped, lines, order_columns=("order_date",), few_orders=True), ("order_date",))
     return orders.groupBy(month_label("order_date").alias("month")).agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )

@@ -80,6 +80,15 @@ def test_likeness_deals_baskets_by_their_number(spark, small_tasks, capsys):
     assert sorted(tuple(r) for r in found.collect()) == [(10, 11, 1.0), (11, 10, 1.0)]
 
 
+def test_more_customers_are_scored_in_more_tasks(spark, monkeypatch, capsys, sf_small):
+    monkeypatch.setattr(prospects, "BLOCK", 500)
+    monkeypatch.setattr(prospects, "PIECE", 1_000_000)
+    found = prospects.customer_recommendations(spark, sf_small)
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_matches_sql(found, sf_small, prospects.CUSTOMER_RECOMMENDATIONS_SQL)
+
+
 def test_regions_are_looked_up_per_order(spark, monkeypatch, sf_small):
     looked_up = []
     join = load.skew_aware_join

@@ -43,14 +43,18 @@ def product_likeness(baskets: DataFrame) -> DataFrame:
 def _piece_scores(bought: pd.DataFrame, likeness: pd.DataFrame, n: int) -> pd.DataFrame:
     """Best products of one piece of the range for one block of customers.
 
-    The likeness of a piece is a matrix, and a customer's scores are the sum of
-    its rows for the products bought. Products whose rounded score may tie with
-    the ``n``-th stay in.
+    ``likeness`` has one row per product, with the other products of the piece in
+    ``others`` and their likeness in ``values``. Together they are a matrix, and a
+    customer's scores are the sum of its rows for the products bought. Products
+    whose rounded score may tie with the ``n``-th stay in.
     """
-    own, rows = np.unique(likeness["product_id"], return_inverse=True)
-    others, columns = np.unique(likeness["other_id"], return_inverse=True)
-    matrix = np.zeros((len(own), len(others)))
-    matrix[rows, columns] = likeness["likeness"]
+    likeness = likeness.sort_values("product_id")
+    own = likeness["product_id"].to_numpy()
+    others = np.unique(np.concatenate([np.empty(0, "int64"), *likeness["others"]]))
+    # The last row stays zero, for products that are like none of the piece.
+    matrix = np.zeros((len(own) + 1, len(others)))
+    for row, ids, values in zip(matrix, likeness["others"], likeness["values"]):
+        row[np.searchsorted(others, ids)] = values
     bought = bought.sort_values(["customer_id", "product_id"])
     customers, products = bought["customer_id"].to_numpy(), bought["product_id"].to_numpy()
     found = [(customers[:0], products[:0], np.empty(0))]
@@ -63,8 +67,9 @@ def _piece_scores(bought: pd.DataFrame, likeness: pd.DataFrame, n: int) -> pd.Da
         last = starts[end] if end < len(starts) else len(customers)
         part, first = slice(starts[at], last), starts[at:end] - starts[at]
         place = np.minimum(np.searchsorted(own, products[part]), len(own) - 1)
-        alike = matrix[place] * (own[place] == products[part])[:, None]
-        scores = np.add.reduceat(alike, first, axis=0)
+        place = np.where(own[place] == products[part], place, len(own))
+        # One customer at a time: their few rows fit the processor's cache.
+        scores = np.stack([matrix[rows].sum(axis=0) for rows in np.split(place, first[1:])])
         buyer = np.repeat(np.arange(end - at), np.diff(first, append=last - starts[at]))
         column = np.minimum(np.searchsorted(others, products[part]), len(others) - 1)
         owned = others[column] == products[part]
@@ -83,6 +88,8 @@ def customer_recommendations(spark: SparkSession, source: "str | Tables", n: int
     A product's score is the sum of its likeness to each product the customer
     has bought. Blocks of customers meet pieces of the range, each small enough
     for one task, and only a customer's best products of each piece are shuffled.
+    A piece is copied to every block, so it travels as one row per product. There
+    are as many partitions as meetings, so more customers don't make larger tasks.
     """
     t = as_tables(spark, source)
     lines = completed_lines(t.shop_orders, t.order_items, order_columns=("customer_id",))
@@ -96,8 +103,10 @@ def customer_recommendations(spark: SparkSession, source: "str | Tables", n: int
     pieces, blocks = max(1, -(-products * products // PIECE)), max(1, -(-bought.count() // BLOCK))
     each_block, each_piece = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (blocks, pieces))
     left = bought.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int").alias("block"), each_piece.alias("piece"))
-    right = likeness.select("*", each_block.alias("block"), F.pmod(F.xxhash64("other_id"), F.lit(pieces)).cast("int").alias("piece"))
-    scores = left.groupBy("block", "piece").cogroup(right.groupBy("block", "piece")).applyInPandas(
+    packed = likeness.groupBy("product_id", F.pmod(F.xxhash64("other_id"), F.lit(pieces)).cast("int").alias("piece")).agg(F.collect_list(F.struct("other_id", "likeness")).alias("row"))
+    right = packed.select("product_id", F.col("row.other_id").alias("others"), F.col("row.likeness").alias("values"), "piece", each_block.alias("block"))
+    left, right = (side.repartition(blocks * pieces, "block", "piece").groupBy("block", "piece") for side in (left, right))
+    scores = left.cogroup(right).applyInPandas(
         lambda own, alike: _piece_scores(own, alike, n), "customer_id long, product_id long, score double"
     )
     scores = scores.withColumn("score", F.round("score", 6)).where("score > 0")
